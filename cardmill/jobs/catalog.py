@@ -16,7 +16,8 @@ from cardmill.operators.ordering import dense_ids, max_id
 from cardmill.operators.quality import missing_sort_order as missing_sort_order_op
 from cardmill.plans import card_load
 from cardmill.session import work_dir
-from cardmill.sources.catalog_io import write_catalog, metadata_frame
+from cardmill.sources.catalog_io import metadata_frame
+from cardmill.sources.catalog_io import write_catalog as write_catalog_folder
 from cardmill.sources.tables import Inputs
 
 DIMENSION_OUTPUT = ["dimension", "id", "name", "sort_order", "shorthand", "rules_entry",
@@ -40,7 +41,7 @@ def bootstrap_catalog(spark: SparkSession, root: str, out_path: str | None = Non
     inp = Inputs(spark, root)
     boot = bootstrap_tables(spark, inp)
     path = out_path or work_dir(spark, "bootstrap")
-    write_catalog({d: t for d, (t, _) in boot.items()}, path, metadata_frame(spark))
+    write_catalog_folder({d: t for d, (t, _) in boot.items()}, path, metadata_frame(spark))
     frames = []
     for d, _ in boot.items():
         t = spark.read.schema(schemas.CATALOG[d]).parquet(f"{path}/{d}")
