@@ -96,15 +96,16 @@ def get_or_add_rarity(spark: SparkSession, root: str) -> DataFrame:
     return dims.apply_rarity_state(inp.catalog_rarities, dims.rarity_state(_valid(inp, dedupe=False)))
 
 
-def get_or_add_set(spark: SparkSession, root: str) -> DataFrame:
+def get_or_add_set(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Stored sets plus new sets from edit riot ids; denominators filled once.
 
-    Refuses (raises) when two sets end up with one name.
+    The sets table is written to ``out_path`` unless the new sets gave two sets
+    one name, in which case nothing is written.
     """
     inp = Inputs(spark, root)
     sets = dims.apply_set_state(inp.catalog_sets, dims.set_state(_valid(inp, dedupe=False)))
-    if card_load.set_name_collisions(sets) > 0:
-        raise ValueError("two sets share one name")
+    if card_load.set_name_collisions(sets, inp.catalog_sets) == 0:
+        sets.write.parquet(out_path or work_dir(spark, "sets"))
     return sets
 
 

@@ -9,7 +9,7 @@ from cardmill.functions.card_ids import card_key, name_key, set_code
 from cardmill.operators.edits import rejection_rule, valid_edits
 from cardmill.operators.links import LIST_DIMENSIONS, link_state, mentions, named_links
 from cardmill.plans import card_load
-from cardmill.session import work_dir
+from cardmill.session import materialize, work_dir
 from cardmill.sources import feeds
 from cardmill.sources.catalog_io import read_catalog
 from cardmill.sources.tables import Inputs
@@ -60,11 +60,12 @@ def load_content_docs(spark: SparkSession, docs: DataFrame, out_path: str) -> tu
     Returns the per-card content view and the catalogue read back from disk.
     Rejected revisions go to ``<out_path>-quarantine``.
     """
-    feed = feeds.read_content_feed(docs)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    feed = materialize(feeds.read_content_feed(docs), out_path + "-feed", parts)
     feed.withColumn("rule", rejection_rule()).where(F.col("rule").isNotNull()) \
         .write.parquet(out_path + "-quarantine")
     valid = valid_edits(feed, dedupe=False)
-    state = card_load.edit_state(valid)
+    state = card_load.materialize_state(card_load.edit_state(valid), out_path + "-state")
     empty = card_load.stored_catalog(
         spark, *[spark.createDataFrame([], s) for s in
                  (card_load.schemas.CARDS, card_load.schemas.SETS, card_load.schemas.RARITIES)])
@@ -127,10 +128,10 @@ def duplicate_content_docs(spark: SparkSession, root: str) -> DataFrame:
 
 
 DIFF_COLUMNS = {
-    "name": F.col("c.name"), "collector_number": F.col("c.collectorNumber"),
-    "energy": F.col("c.stats.energy"), "might": F.col("c.stats.might"), "cost": F.col("c.stats.cost"),
-    "power": F.col("c.stats.power"), "img": F.col("c.art.fullURL"), "thumbnail": F.col("c.art.thumbnailURL"),
-    "description": F.col("c.description"), "flavor_text": F.col("c.flavorText"),
+    "name": "c.name", "collector_number": "c.collectorNumber",
+    "energy": "c.stats.energy", "might": "c.stats.might", "cost": "c.stats.cost",
+    "power": "c.stats.power", "img": "c.art.fullURL", "thumbnail": "c.art.thumbnailURL",
+    "description": "c.description", "flavor_text": "c.flavorText",
 }
 
 
@@ -140,7 +141,7 @@ def content_vs_catalog_diff(spark: SparkSession, root: str) -> DataFrame:
     el = _listings(inp.content_docs)
     content = el.groupBy("card_key").agg(F.max(F.struct("doc_id", "set_pos", "card_pos", "c")).alias("l")) \
         .select("card_key", F.col("l.c").alias("c")).select(
-            "card_key", *[e.alias("n_" + k) for k, e in DIFF_COLUMNS.items()], F.lit(True).alias("_in_c"))
+            "card_key", *[F.col(e).alias("n_" + k) for k, e in DIFF_COLUMNS.items()], F.lit(True).alias("_in_c"))
     cols = list(DIFF_COLUMNS)
     stored = inp.catalog_cards.groupBy(card_key("riot_id").alias("card_key")).agg(
         F.min(F.struct("id", *cols)).alias("s")).select(

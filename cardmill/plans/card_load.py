@@ -28,6 +28,7 @@ from cardmill.operators.links import (
 )
 from cardmill.operators.merge import card_state, merge_card_states, merge_cards
 from cardmill.operators.quality import check_unique
+from cardmill.session import materialize
 from cardmill.sources.catalog_io import metadata_frame, read_catalog, write_catalog
 
 STATE_TABLES = ["cards", "rarities", "sets"] + [
@@ -43,6 +44,11 @@ def edit_state(edits: DataFrame) -> dict:
     return st
 
 
+def materialize_state(state: dict, path: str) -> dict:
+    """Write every state table under ``path`` and read them back."""
+    return {name: materialize(state[name], f"{path}/{name}") for name in STATE_TABLES}
+
+
 def merge_states(a: dict, b: dict) -> dict:
     out = {
         "cards": merge_card_states(a["cards"], b["cards"]),
@@ -81,15 +87,29 @@ def build_catalog(spark: SparkSession, stored: dict, state: dict) -> dict:
     return out
 
 
-def set_name_collisions(sets: DataFrame) -> int:
-    """Number of set names held by more than one set (compared by name key)."""
-    return check_unique(sets, "sets", "name", key_expr=name_key("name")).count()
+def set_name_collisions(sets: DataFrame, stored_sets: DataFrame | None = None) -> int:
+    """Set names (by name key) that the load made shared by more than one set.
+
+    Collisions already present in ``stored_sets`` are left to the audit; only a
+    key whose number of sets grew counts.
+    """
+    after = check_unique(sets, "sets", "name", key_expr=name_key("name")).select(
+        "key", F.col("detail").cast("long").alias("n"))
+    if stored_sets is None:
+        return after.count()
+    before = stored_sets.groupBy(name_key("name").alias("key")).agg(F.count(F.lit(1)).alias("m"))
+    return after.join(before, "key", "left").where(F.coalesce("m", F.lit(0)) < F.col("n")).count()
 
 
-def commit_catalog(spark: SparkSession, catalog: dict, path: str, **metadata) -> None:
-    """Write a catalogue folder, refusing when two sets end up with one name."""
-    if set_name_collisions(catalog["sets"]) > 0:
-        raise ValueError("two sets share one name; the catalogue is not written")
+class NameCollision(ValueError):
+    """Two sets would end up with one name; the catalogue is not written."""
+
+
+def commit_catalog(spark: SparkSession, catalog: dict, path: str,
+                   stored_sets: DataFrame | None = None, **metadata) -> None:
+    """Write a catalogue folder, refusing when the load gave two sets one name."""
+    if set_name_collisions(catalog["sets"], stored_sets) > 0:
+        raise NameCollision("two sets share one name; the catalogue is not written")
     write_catalog(catalog, path, metadata_frame(spark, **metadata))
 
 
@@ -104,9 +124,15 @@ def load_card_edits(spark: SparkSession, stored: dict, edits: DataFrame,
     if quarantine_path:
         validate_card_edits(edits).where(F.col("rule").isNotNull()).write.parquet(quarantine_path)
     valid = valid_edits(edits, dedupe=False)
-    catalog = build_catalog(spark, stored, edit_state(valid))
+    state = edit_state(valid)
+    if out_path:
+        state = materialize_state(state, out_path + "-state")
+    catalog = build_catalog(spark, stored, state)
     if not out_path:
         return catalog
     last_seq = edits.where(rejection_rule().isNull()).agg(F.max("seq")).first()[0]
-    commit_catalog(spark, catalog, out_path, last_applied_seq=last_seq)
+    try:
+        commit_catalog(spark, catalog, out_path, stored_sets=stored["sets"], last_applied_seq=last_seq)
+    except NameCollision:
+        return catalog
     return read_catalog(spark, out_path)

@@ -49,3 +49,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, never-used folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/cardmill/{purpose}-{uuid.uuid4().hex[:16]}"
+
+
+def materialize(df, path: str, partitions: int | None = None):
+    """Write ``df`` to ``path`` (Parquet) and read it back.
+
+    Used where one input feeds many outputs: it cuts the lineage, so a lost
+    executor recomputes from the written table, and later stages read the
+    result instead of recomputing it.
+    """
+    spark = df.sparkSession
+    if partitions:
+        df = df.repartition(partitions)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

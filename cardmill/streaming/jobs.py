@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cardmill import schemas
 from cardmill.operators.edits import valid_edits, validate_card_edits
 from cardmill.plans import card_load
-from cardmill.session import work_dir
+from cardmill.session import materialize, work_dir
 from cardmill.sources import feeds
 from cardmill.sources.catalog_io import list_folders, path_exists
 from cardmill.sources.tables import Inputs
@@ -142,11 +142,13 @@ def stream_content_folder(spark: SparkSession, source: str, work: str, max_files
             docs = seen.unionByName(docs.join(seen.select("doc_id"), "doc_id", "left_anti"))
         docs.write.mode("overwrite").parquet(f"{folder}/docs")
         log = spark.read.schema(schemas.CONTENT_DOCS).parquet(f"{folder}/docs")
-        feed = feeds.read_content_feed(log)
+        feed = materialize(feeds.read_content_feed(log), f"{folder}/feed-{batch_id}",
+                           int(spark.conf.get("spark.sql.shuffle.partitions")))
         validate_card_edits(feed, dedupe=False).where(F.col("rule").isNotNull()) \
             .write.mode("overwrite").parquet(f"{folder}/quarantine")
         valid = valid_edits(feed, dedupe=False)
-        content_cards(valid, card_load.edit_state(valid)).select(*CONTENT_OUTPUT) \
+        state = card_load.materialize_state(card_load.edit_state(valid), f"{folder}/state-{batch_id}")
+        content_cards(valid, state).select(*CONTENT_OUTPUT) \
             .write.mode("overwrite").parquet(f"{folder}/cards")
         _mark_complete(spark, folder)
 
