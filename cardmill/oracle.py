@@ -1,6 +1,7 @@
 """DuckDB reference SQL for jobs whose result plain SQL can state.
 
-Each ``cardmill/jobs/sql/<job>.sql`` computes the same rows as the job of that
+Each ``cardmill/jobs/sql/<job>.sql`` and each entry of
+``cardmill.jobs.reference_sql.REFERENCE_SQL`` computes the same rows as the job of that
 name, over the input tables registered as views under their own names. The
 test suite runs both and compares them as multisets.
 """
@@ -13,4 +14,8 @@ SQL_DIR = Path(__file__).parent / "jobs" / "sql"
 
 
 def reference_sql() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    from cardmill.jobs.reference_sql import REFERENCE_SQL
+
+    out = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    out.update(REFERENCE_SQL)
+    return out
