@@ -45,7 +45,10 @@ def load_market_snapshots(spark: SparkSession, root: str, out_path: str | None =
     prices = feeds.resolved_prices(inp.price_pages).join(consistent, "version", "left_semi")
     prices = prices.withColumn("snapshot_date", utc_date("created_at"))
     cols = ["version", "created_at", "snapshot_date", "id_product", "id_category", *feeds.PRICE_COLUMNS]
-    prices.select(*cols).write.partitionBy("snapshot_date").parquet(f"{path}/prices")
+    # Range partitioning on (date, product) keeps the files per date few while
+    # a large date still spreads over several tasks.
+    prices.select(*cols).repartitionByRange("snapshot_date", "id_product") \
+        .write.partitionBy("snapshot_date").parquet(f"{path}/prices")
     products = feeds.read_product_catalog(inp.product_pages)
     products.where(F.col("id_product").isNull()).write.parquet(f"{path}/quarantine_products")
     best = F.max(F.struct("page_id", "position", "created_at", "name", "id_category", "category_name",
@@ -53,6 +56,7 @@ def load_market_snapshots(spark: SparkSession, root: str, out_path: str | None =
     (products.where(F.col("id_product").isNotNull()).groupBy("version", "id_product").agg(best)
      .select("version", "id_product", "b.*").drop("page_id", "position")
      .withColumn("snapshot_date", utc_date("created_at"))
+     .repartitionByRange("snapshot_date", "id_product")
      .write.partitionBy("snapshot_date").parquet(f"{path}/products"))
     return spark.read.parquet(f"{path}/prices").select(*cols)
 
@@ -333,15 +337,24 @@ def match_cards_to_products(spark: SparkSession, root: str, out_path: str | None
 
 
 def daily_price_series(spark: SparkSession, root: str) -> DataFrame:
-    """Gap-free trend series per product, carrying the last known trend forward."""
+    """Gap-free trend series per product, carrying the last known trend forward.
+
+    Snapshots get their ordinal in version order (one row per snapshot, so a
+    small broadcast table); each product's span of ordinals is exploded with
+    ``sequence`` and joined back on the ordinal, an equi-join.
+    """
     inp = Inputs(spark, root)
     r = feeds.resolved_prices(inp.price_pages, ["trend"])
-    priced = r.where(F.col("trend").isNotNull())
-    span = priced.groupBy("id_product").agg(F.min("version").alias("first"), F.max("version").alias("last"))
-    versions = inp.price_pages.select("version").distinct()
-    grid = span.join(versions, (versions.version >= span["first"]) & (versions.version <= span["last"]))
-    filled = grid.join(priced.select("id_product", "version", "trend"), ["id_product", "version"], "left")
-    w = Window.partitionBy("id_product").orderBy("version").rowsBetween(Window.unboundedPreceding, 0)
+    # One row per snapshot: bounded by the number of snapshots, not by data size.
+    ordinals = inp.price_pages.select("version").distinct().withColumn(
+        "idx", F.row_number().over(Window.orderBy("version")))
+    priced = r.where(F.col("trend").isNotNull()).select("id_product", "version", "trend").join(
+        F.broadcast(ordinals), "version")
+    span = priced.groupBy("id_product").agg(F.min("idx").alias("first"), F.max("idx").alias("last"))
+    grid = span.select("id_product", F.explode(F.sequence("first", "last")).alias("idx")).join(
+        F.broadcast(ordinals), "idx")
+    filled = grid.join(priced.select("id_product", "idx", "trend"), ["id_product", "idx"], "left")
+    w = Window.partitionBy("id_product").orderBy("idx").rowsBetween(Window.unboundedPreceding, 0)
     return filled.select("id_product", "version",
                          F.last("trend", ignorenulls=True).over(w).alias("trend"),
                          F.col("trend").isNull().alias("filled"))

@@ -60,7 +60,7 @@ def near_duplicate_descriptions(spark: SparkSession, root: str, min_similarity:
     shingles = F.when(F.size(words) < 3, F.array(F.array_join(words, " "))).otherwise(
         F.transform(F.sequence(F.lit(0), F.size(words) - 3),
                     lambda i: F.array_join(F.slice(words, i + 1, 3), " ")))
-    docs = cards.select(F.col("id"), F.array_distinct(shingles).alias("shingles"))
+    docs = cards.select(F.col("id"), F.coalesce(F.array_distinct(shingles), F.array(F.lit(""))).alias("shingles"))
     vec = HashingTF(inputCol="shingles", outputCol="v", numFeatures=1 << 26, binary=True).transform(docs)
     model = MinHashLSH(inputCol="v", outputCol="h", numHashTables=hash_tables, seed=17).fit(vec)
     pairs = model.approxSimilarityJoin(vec, vec, 1.0 - min_similarity, distCol="d")

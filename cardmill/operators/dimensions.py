@@ -63,16 +63,25 @@ def merge_first_spellings(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.unionByName(b).groupBy("key").agg(F.min("f").alias("f"))
 
 
-def add_missing(table: DataFrame, firsts: DataFrame):
+def new_names(table: DataFrame, firsts: DataFrame) -> DataFrame:
+    """(key, seq, pos, name): keys of ``firsts`` the table lacks, with their first mention."""
+    return firsts.join(key_ids(table).select("key"), "key", "left_anti").select(
+        "key", F.col("f.seq").alias("seq"), F.col("f.pos").alias("pos"), F.col("f.token").alias("name")
+    )
+
+
+def add_missing(table: DataFrame, firsts: DataFrame, ids: DataFrame | None = None):
     """Add a row for every key of ``firsts`` the table lacks, ids in (seq, pos) order.
 
-    Returns ``(table_after, added)``; ``added`` has (id, name); other columns of
-    new rows are NULL and existing rows never change.
+    ``ids`` may carry precomputed (key, id) numbers for the new keys. Returns
+    ``(table_after, added)``; ``added`` has (id, name); other columns of new
+    rows are NULL and existing rows never change.
     """
-    new = firsts.join(key_ids(table).select("key"), "key", "left_anti").select(
-        "key", F.col("f.seq").alias("seq"), F.col("f.pos").alias("pos"), F.col("f.token").alias("name")
-    )
-    added = dense_ids(new, ["seq", "pos"], max_id(table)).select("id", "name")
+    new = new_names(table, firsts)
+    if ids is None:
+        added = dense_ids(new, ["seq", "pos"], max_id(table)).select("id", "name")
+    else:
+        added = new.join(ids, "key").select("id", "name")
     after = table.unionByName(added, allowMissingColumns=True).select(*table.columns)
     return after, added
 
@@ -112,25 +121,32 @@ def merge_set_states(a: DataFrame, b: DataFrame) -> DataFrame:
     )
 
 
-def apply_set_state(sets: DataFrame, state: DataFrame) -> DataFrame:
+def new_sets(sets: DataFrame, state: DataFrame) -> DataFrame:
+    """(key, seq, pos, code, name, card_count_denominator) of set keys not stored yet."""
+    return state.join(key_ids(sets, "code").select("key"), "key", "left_anti").select(
+        "key", F.col("first.seq").alias("seq"), F.lit(0).alias("pos"), F.col("first.code").alias("code"),
+        F.col("first.set_name").alias("name"), F.col("denom.denominator").alias("card_count_denominator"),
+    )
+
+
+def apply_set_state(sets: DataFrame, state: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """Sets after resolving every edit: new sets added, missing denominators filled.
 
     The first name stays; a NULL denominator of the matched set (smallest id per
-    code key) takes the first non-NULL one, and then never changes.
+    code key) takes the first non-NULL one, and then never changes. ``ids`` may
+    carry precomputed (key, id) numbers for the new sets.
     """
     targets = key_ids(sets, "code")
-    matched = state.join(targets, "key", "left")
-    fill = matched.where(F.col("id").isNotNull()).select(
-        "id", F.col("denom.denominator").alias("_d")
-    )
+    fill = state.join(targets, "key").select("id", F.col("denom.denominator").alias("_d"))
     filled = sets.join(fill, "id", "left").withColumn(
         "card_count_denominator", F.coalesce("card_count_denominator", "_d")
     ).drop("_d")
-    new = matched.where(F.col("id").isNull()).select(
-        "key", F.col("first.seq").alias("seq"), F.col("first.code").alias("code"),
-        F.col("first.set_name").alias("name"), F.col("denom.denominator").alias("card_count_denominator"),
-    )
-    added = dense_ids(new, ["seq"], max_id(sets)).select(
+    new = new_sets(sets, state)
+    if ids is None:
+        numbered = dense_ids(new, ["seq"], max_id(sets))
+    else:
+        numbered = new.join(ids, "key")
+    added = numbered.select(
         "id", "code", "name", F.lit(None).cast("long").alias("cardmarket_id"),
         F.lit(None).cast("date").alias("release_date"), "card_count_denominator",
         F.lit(None).cast("int").alias("card_count_total"),
@@ -149,14 +165,18 @@ def merge_rarity_states(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.unionByName(b).groupBy("key").agg(F.min("first").alias("first"))
 
 
-def apply_rarity_state(rarities: DataFrame, state: DataFrame) -> DataFrame:
-    """Rarities after resolving every edit: unknown names added with NULL rank."""
-    new = state.join(key_ids(rarities).select("key"), "key", "left_anti").select(
-        "key", F.col("first.seq").alias("seq"), F.col("first.rarity").alias("name")
-    )
-    added = dense_ids(new, ["seq"], max_id(rarities)).select(
-        "id", F.lit(None).cast("int").alias("sort_order"), "name"
+def new_rarities(rarities: DataFrame, state: DataFrame) -> DataFrame:
+    """(key, seq, pos, name) of rarity keys not stored yet, with their first spelling."""
+    return state.join(key_ids(rarities).select("key"), "key", "left_anti").select(
+        "key", F.col("first.seq").alias("seq"), F.lit(0).alias("pos"), F.col("first.rarity").alias("name")
     )
+
+
+def apply_rarity_state(rarities: DataFrame, state: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """Rarities after resolving every edit: unknown names added with NULL rank."""
+    new = new_rarities(rarities, state)
+    numbered = dense_ids(new, ["seq"], max_id(rarities)) if ids is None else new.join(ids, "key")
+    added = numbered.select("id", F.lit(None).cast("int").alias("sort_order"), "name")
     return rarities.unionByName(added, allowMissingColumns=True).select(*rarities.columns)
 
 

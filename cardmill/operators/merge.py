@@ -62,24 +62,35 @@ def folded_cards(edits: DataFrame) -> DataFrame:
     )
 
 
-def card_ids(stored: DataFrame, state: DataFrame) -> DataFrame:
+def _targets(stored: DataFrame) -> DataFrame:
+    return stored.groupBy(card_key("riot_id").alias("card_key")).agg(F.min("id").alias("id"))
+
+
+def new_card_keys(stored: DataFrame, state: DataFrame) -> DataFrame:
+    """(key, seq, pos) of card keys no stored card has, with their first seq."""
+    return state.select("card_key", "first_seq").join(_targets(stored), "card_key", "left_anti").select(
+        F.col("card_key").alias("key"), F.col("first_seq").alias("seq"), F.lit(0).alias("pos"))
+
+
+def card_ids(stored: DataFrame, state: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """(card_key, id) for every key of ``state``: the stored card with the key and
     the smallest id, else a new dense id after the largest stored id in order
-    of first seq."""
-    targets = stored.groupBy(card_key("riot_id").alias("card_key")).agg(F.min("id").alias("id"))
-    known = state.select("card_key").join(targets, "card_key")
-    new = state.select("card_key", "first_seq").join(targets, "card_key", "left_anti")
-    fresh = dense_ids(new, ["first_seq"], max_id(stored)).select("card_key", "id")
-    return known.unionByName(fresh)
+    of first seq (or the (key, id) numbers given in ``ids``)."""
+    known = state.select("card_key").join(_targets(stored), "card_key")
+    new = new_card_keys(stored, state)
+    numbered = dense_ids(new, ["seq"], max_id(stored)) if ids is None else new.join(ids, "key")
+    return known.unionByName(numbered.select(F.col("key").alias("card_key"), "id"))
 
 
-def merge_cards(stored: DataFrame, state: DataFrame, rarities: DataFrame, sets: DataFrame):
+def merge_cards(stored: DataFrame, state: DataFrame, rarities: DataFrame, sets: DataFrame,
+                new_ids: DataFrame | None = None):
     """Apply a card state to stored cards. Returns ``(cards_after, touched)``.
 
     ``rarities`` and ``sets`` must already hold every rarity and set the edits
     name. ``touched`` has one row per card touched by at least one edit.
+    ``new_ids`` may carry precomputed (key, id) numbers for new card keys.
     """
-    ids = card_ids(stored, state)
+    ids = card_ids(stored, state, new_ids)
     rl = key_ids(rarities).withColumnRenamed("key", "_rk").withColumnRenamed("id", "rarity_id")
     sl = key_ids(sets, "code").withColumnRenamed("key", "_sk").withColumnRenamed("id", "set_id")
     s = stored.select(*[F.col(c).alias("s_" + c) for c in CARD_COLUMNS])

@@ -16,6 +16,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardmill.session import checkpoint_root
+
 ROWS_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 4096
 
@@ -35,35 +37,46 @@ def _bucketize(df: DataFrame, lead: str, buckets: int) -> DataFrame:
 
 
 def ordered_offsets(df: DataFrame, order_cols: list[str], weight: str | None = None,
-                    out: str = "before", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Add ``out`` = sum of ``weight`` (default 1) over all rows strictly before each row.
+                    out: str = "before", rows_per_bucket: int = ROWS_PER_BUCKET,
+                    group_cols: list[str] | None = None) -> DataFrame:
+    """Add ``out`` = sum of ``weight`` (default 1) over the rows strictly before each
+    row, within its group (``group_cols``; the whole frame when none).
 
-    ``order_cols`` must order the rows totally. With weight 1, ``out + 1`` is the
-    row's 1-based rank, so ``max_id + out + 1`` gives dense ids.
+    ``order_cols`` must order each group's rows totally. With weight 1,
+    ``out + 1`` is the row's 1-based rank, so ``max_id + out + 1`` gives dense
+    ids. The result is checkpointed to the shared checkpoint folder: it is
+    computed once, and later plans start from it instead of repeating its
+    lineage.
     """
+    groups = list(group_cols or [])
+    checkpoint_root(df.sparkSession)
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
-    df = df.withColumn("_w", w).persist(StorageLevel.MEMORY_AND_DISK)
-    n = df.count()
+    cached = df.withColumn("_w", w).persist(StorageLevel.MEMORY_AND_DISK)
+    n = cached.count()
     buckets = min(MAX_BUCKETS, max(1, -(-n // rows_per_bucket)))
-    b = _bucketize(df, order_cols[0], buckets)
-    totals = b.groupBy("_bucket").agg(F.sum("_w").alias("_t"))
-    # One row per bucket: at most MAX_BUCKETS rows, so this window and the
-    # broadcast below are bounded whatever the data size.
-    base = totals.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_t").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_base"),
-    )
-    inside = Window.partitionBy("_bucket").orderBy(*order_cols).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    return (
-        b.join(F.broadcast(base), "_bucket")
-        .withColumn(out, F.col("_base") + F.coalesce(F.sum("_w").over(inside), F.lit(0)))
-        .drop("_bucket", "_base", "_w")
-    )
+    preceding = (Window.unboundedPreceding, -1)
+    if buckets == 1:
+        # At most ``rows_per_bucket`` rows in all: a task per group numbers them.
+        inside = Window.partitionBy(*groups).orderBy(*order_cols).rowsBetween(*preceding)
+        result = cached.withColumn(out, F.coalesce(F.sum("_w").over(inside), F.lit(0))).drop("_w")
+    else:
+        b = _bucketize(cached, order_cols[0], buckets)
+        totals = b.groupBy(*groups, "_bucket").agg(F.sum("_w").alias("_t"))
+        # One row per group and bucket: bounded by the number of groups times
+        # MAX_BUCKETS whatever the data size, so this window and the broadcast
+        # below stay small.
+        across = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(*preceding)
+        base = totals.select(*groups, "_bucket",
+                             F.coalesce(F.sum("_t").over(across), F.lit(0)).alias("_base"))
+        inside = Window.partitionBy(*groups, "_bucket").orderBy(*order_cols).rowsBetween(*preceding)
+        result = (
+            b.join(F.broadcast(base), [*groups, "_bucket"])
+            .withColumn(out, F.col("_base") + F.coalesce(F.sum("_w").over(inside), F.lit(0)))
+            .drop("_bucket", "_base", "_w")
+        )
+    result = result.checkpoint(eager=True)
+    cached.unpersist()
+    return result
 
 
 def dense_ids(df: DataFrame, order_cols: list[str], start_after, out: str = "id") -> DataFrame:
@@ -72,7 +85,27 @@ def dense_ids(df: DataFrame, order_cols: list[str], start_after, out: str = "id"
     return ranked.withColumn(out, (F.lit(start_after) + F.col("_before") + 1).cast("long")).drop("_before")
 
 
+def dense_ids_by_group(df: DataFrame, group_col: str, order_cols: list[str], start_after: dict,
+                       out: str = "id") -> DataFrame:
+    """Number each group's rows densely from ``start_after[group] + 1``, all groups in one pass."""
+    ranked = ordered_offsets(df, order_cols, out="_before", group_cols=[group_col])
+    pairs = []
+    for g, v in start_after.items():
+        pairs += [F.lit(g), F.lit(int(v)).cast("long")]
+    start = F.element_at(F.create_map(*pairs), F.col(group_col)) if pairs else F.lit(0).cast("long")
+    return ranked.withColumn(out, (start + F.col("_before") + 1).cast("long")).drop("_before")
+
+
 def max_id(df: DataFrame, col: str = "id") -> int:
     """Largest id of a table (0 when empty); a single small aggregate."""
     v = df.agg(F.max(col)).first()[0]
     return int(v) if v is not None else 0
+
+
+def max_ids(tables: dict, col: str = "id") -> dict:
+    """Largest id of several tables (0 when empty), in one job."""
+    frames = [t.agg(F.max(col).alias("m")).select(F.lit(name).alias("t"), "m") for name, t in tables.items()]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return {r["t"]: int(r["m"] or 0) for r in out.collect()}

@@ -13,22 +13,24 @@ A load has two halves:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmill import schemas
-from cardmill.functions.card_ids import name_key
+from cardmill.functions.card_ids import card_key, name_key
+from cardmill.operators import dimensions as dims
 from cardmill.operators.dimensions import (
-    add_missing, apply_rarity_state, apply_set_state, empty_table, merge_rarity_states,
-    merge_set_states, rarity_state, set_state,
+    empty_table, merge_rarity_states, merge_set_states, rarity_state, set_state,
 )
 from cardmill.operators.edits import rejection_rule, valid_edits, validate_card_edits
 from cardmill.operators.links import (
     BRIDGE_ID, LIST_DIMENSIONS, bridge, link_state, merge_link_states,
 )
-from cardmill.operators.merge import card_state, merge_card_states, merge_cards
+from cardmill.operators.merge import card_state, merge_card_states, merge_cards, new_card_keys
+from cardmill.operators.ordering import dense_ids_by_group, max_ids
 from cardmill.operators.quality import check_unique
-from cardmill.session import materialize
+from cardmill.session import materialize, spread
 from cardmill.sources.catalog_io import metadata_frame, read_catalog, write_catalog
 
 STATE_TABLES = ["cards", "rarities", "sets"] + [
@@ -71,16 +73,41 @@ def stored_catalog(spark: SparkSession, cards: DataFrame, sets: DataFrame,
     return cat
 
 
+def number_new_keys(stored: dict, state: dict) -> dict:
+    """(key, id) of every new row of every table, numbered in one pass.
+
+    New rarities, sets and cards are ordered by first seq, names of the list
+    dimensions by (seq, position); each table continues after its own largest
+    id. One count, one quantile pass when large, and one checkpoint serve all
+    tables.
+    """
+    frames = {
+        "rarities": dims.new_rarities(stored["rarities"], state["rarities"]),
+        "sets": dims.new_sets(stored["sets"], state["sets"]),
+        "cards": new_card_keys(stored["cards"], state["cards"]),
+    }
+    for d in LIST_DIMENSIONS:
+        frames[d] = dims.new_names(stored[d], state[f"{d}_names"])
+    union = None
+    for name, f in frames.items():
+        part = f.select(F.lit(name).alias("table"), "key", F.col("seq").cast("long"), F.col("pos").cast("long"))
+        union = part if union is None else union.unionByName(part)
+    starts = max_ids({name: stored[name] for name in frames})
+    numbered = dense_ids_by_group(union, "table", ["seq", "pos"], starts)
+    return {name: numbered.where(F.col("table") == name).select("key", "id") for name in frames}
+
+
 def build_catalog(spark: SparkSession, stored: dict, state: dict) -> dict:
     """Apply a folded state to a stored catalogue; returns every catalogue table."""
+    ids = number_new_keys(stored, state)
     out = dict(stored)
-    out["rarities"] = apply_rarity_state(stored["rarities"], state["rarities"])
-    out["sets"] = apply_set_state(stored["sets"], state["sets"])
+    out["rarities"] = dims.apply_rarity_state(stored["rarities"], state["rarities"], ids["rarities"])
+    out["sets"] = dims.apply_set_state(stored["sets"], state["sets"], ids["sets"])
     out["cards"], out["touched_cards"] = merge_cards(
-        stored["cards"], state["cards"], out["rarities"], out["sets"]
+        stored["cards"], state["cards"], out["rarities"], out["sets"], ids["cards"]
     )
     for d in LIST_DIMENSIONS:
-        table, _ = add_missing(stored[d], state[f"{d}_names"])
+        table, _ = dims.add_missing(stored[d], state[f"{d}_names"], ids[d])
         out[d] = table
         new_links = bridge(state[f"{d}_links"], out["cards"], table, BRIDGE_ID[d])
         out[f"card_{d}"] = stored[f"card_{d}"].unionByName(new_links).distinct()
@@ -117,20 +144,28 @@ def load_card_edits(spark: SparkSession, stored: dict, edits: DataFrame,
                     out_path: str | None = None, quarantine_path: str | None = None) -> dict:
     """Validate, fold and apply a card edit log to a stored catalogue.
 
-    With ``out_path`` the new catalogue is written there (metadata last) and
-    the returned tables are read back from it, which cuts the lineage. Rejected
-    edits, unchanged and with their rule, go to ``quarantine_path``.
+    Edits are judged once and kept (memory, spilling to disk) while the
+    quarantine and the thirteen folded state tables are derived from them.
+    With ``out_path`` the state and the new catalogue are written there
+    (metadata last) and the returned tables are read back, which cuts the
+    lineage. Rejected edits, one per seq and with their rule, go to
+    ``quarantine_path``.
     """
-    if quarantine_path:
-        validate_card_edits(edits).where(F.col("rule").isNotNull()).write.parquet(quarantine_path)
-    valid = valid_edits(edits, dedupe=False)
-    state = edit_state(valid)
-    if out_path:
-        state = materialize_state(state, out_path + "-state")
+    judged = spread(edits.withColumn("rule", rejection_rule())).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if quarantine_path:
+            judged.where(F.col("rule").isNotNull()).dropDuplicates(["seq"]).write.parquet(quarantine_path)
+        valid = judged.where(F.col("rule").isNull()).drop("rule").withColumn("card_key", card_key("riot_id"))
+        state = edit_state(valid)
+        if out_path:
+            state = materialize_state(state, out_path + "-state")
+        last_seq = valid.agg(F.max("seq")).first()[0] if out_path else None
+    finally:
+        if out_path:
+            judged.unpersist()
     catalog = build_catalog(spark, stored, state)
     if not out_path:
         return catalog
-    last_seq = edits.where(rejection_rule().isNull()).agg(F.max("seq")).first()[0]
     try:
         commit_catalog(spark, catalog, out_path, stored_sets=stored["sets"], last_applied_seq=last_seq)
     except NameCollision:
