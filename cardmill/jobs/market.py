@@ -153,6 +153,8 @@ def price_movers_top_k(spark: SparkSession, root: str, k: int = 10,
     cand = new.join(old, "id_product").where(
         F.col("new_trend").isNotNull() & (F.col("old_trend") > 0)
     ).withColumn("change_ratio", F.col("new_trend").cast("double") / F.col("old_trend").cast("double") - 1)
+    # orderBy + limit plans as a per-partition top-k merged once, and the
+    # ranking window below sees only those k rows.
     top = cand.orderBy(F.desc("change_ratio"), "id_product").limit(k)
     w = Window.orderBy(F.desc("change_ratio"), "id_product")
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "id_product",

@@ -140,32 +140,43 @@ def commit_catalog(spark: SparkSession, catalog: dict, path: str,
     write_catalog(catalog, path, metadata_frame(spark, **metadata))
 
 
+def judge_and_fold(edits: DataFrame, state_path: str, quarantine_path: str | None = None,
+                   previous: dict | None = None):
+    """Judge edits once, quarantine the rejects and fold the valid ones.
+
+    The judged edits are kept (memory, spilling to disk) while the quarantine
+    and the thirteen state tables are derived from them; ``previous`` state is
+    merged in, and the result is written to ``state_path`` and read back.
+    Returns ``(state, last_valid_seq)``.
+    """
+    judged = spread(edits.withColumn("rule", rejection_rule())).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if quarantine_path:
+            judged.where(F.col("rule").isNotNull()).dropDuplicates(["seq"]).write.parquet(quarantine_path)
+        valid = judged.where(F.col("rule").isNull()).drop("rule").withColumn("card_key", card_key("riot_id"))
+        state = edit_state(valid)
+        if previous is not None:
+            state = merge_states(previous, state)
+        state = materialize_state(state, state_path)
+        last_seq = valid.agg(F.max("seq")).first()[0]
+    finally:
+        judged.unpersist()
+    return state, last_seq
+
+
 def load_card_edits(spark: SparkSession, stored: dict, edits: DataFrame,
                     out_path: str | None = None, quarantine_path: str | None = None) -> dict:
     """Validate, fold and apply a card edit log to a stored catalogue.
 
-    Edits are judged once and kept (memory, spilling to disk) while the
-    quarantine and the thirteen folded state tables are derived from them.
     With ``out_path`` the state and the new catalogue are written there
     (metadata last) and the returned tables are read back, which cuts the
     lineage. Rejected edits, one per seq and with their rule, go to
     ``quarantine_path``.
     """
-    judged = spread(edits.withColumn("rule", rejection_rule())).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if quarantine_path:
-            judged.where(F.col("rule").isNotNull()).dropDuplicates(["seq"]).write.parquet(quarantine_path)
-        valid = judged.where(F.col("rule").isNull()).drop("rule").withColumn("card_key", card_key("riot_id"))
-        state = edit_state(valid)
-        if out_path:
-            state = materialize_state(state, out_path + "-state")
-        last_seq = valid.agg(F.max("seq")).first()[0] if out_path else None
-    finally:
-        if out_path:
-            judged.unpersist()
-    catalog = build_catalog(spark, stored, state)
     if not out_path:
-        return catalog
+        return build_catalog(spark, stored, edit_state(valid_edits(edits, dedupe=False)))
+    state, last_seq = judge_and_fold(edits, out_path + "-state", quarantine_path)
+    catalog = build_catalog(spark, stored, state)
     try:
         commit_catalog(spark, catalog, out_path, stored_sets=stored["sets"], last_applied_seq=last_seq)
     except NameCollision:

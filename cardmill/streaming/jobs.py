@@ -11,6 +11,8 @@ grouped into micro-batches or in which order they arrived.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,15 +34,24 @@ def read_stream(spark: SparkSession, source: str, schema, max_files_per_trigger:
     return reader.parquet(source)
 
 
-def _newest(spark: SparkSession, root: str, prefix: str):
+def _newest(spark: SparkSession, root: str, prefix: str, before: str | None = None):
+    """The newest complete output folder, optionally only among those older than ``before``."""
     for name in reversed(list_folders(spark, root)):
+        if before is not None and f"{root}/{name}" >= before:
+            continue
         if name.startswith(prefix) and path_exists(spark, f"{root}/{name}/_COMPLETE"):
             return f"{root}/{name}"
     return None
 
 
-def _mark_complete(spark: SparkSession, folder: str) -> None:
-    spark.createDataFrame([(1,)], "done int").coalesce(1).write.mode("overwrite").parquet(f"{folder}/_COMPLETE")
+def _mark_complete(spark: SparkSession, folder: str, attempt: str | None = None) -> None:
+    """Write the batch's completion marker last; it names the attempt folder holding its output."""
+    spark.createDataFrame([(attempt or folder,)], "attempt string").coalesce(1) \
+        .write.mode("overwrite").parquet(f"{folder}/_COMPLETE")
+
+
+def _attempt(spark: SparkSession, folder: str) -> str:
+    return spark.read.parquet(f"{folder}/_COMPLETE").first()["attempt"]
 
 
 def _drain(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -56,19 +67,16 @@ def stream_card_edit_folder(spark: SparkSession, stored: dict, source: str, work
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         folder = f"{work}/out/batch-{batch_id:012d}"
-        validate_card_edits(batch).where(F.col("rule").isNotNull()).select("seq", "rule") \
-            .write.mode("overwrite").parquet(f"{folder}/quarantine")
-        prev = _newest(spark, f"{work}/out", "batch-")
-        fresh = card_load.edit_state(valid_edits(batch, dedupe=False))
-        if prev and prev != folder:
-            fresh = card_load.merge_states(
-                {n: spark.read.parquet(f"{prev}/state/{n}") for n in card_load.STATE_TABLES}, fresh)
-        for n in card_load.STATE_TABLES:
-            fresh[n].write.mode("overwrite").parquet(f"{folder}/state/{n}")
-        state = {n: spark.read.parquet(f"{folder}/state/{n}") for n in card_load.STATE_TABLES}
+        attempt = f"{folder}/attempt-{uuid.uuid4().hex[:8]}"
+        prev = _newest(spark, f"{work}/out", "batch-", before=folder)
+        previous = None
+        if prev:
+            at = _attempt(spark, prev)
+            previous = {n: spark.read.parquet(f"{at}/state/{n}") for n in card_load.STATE_TABLES}
+        state, _ = card_load.judge_and_fold(batch, f"{attempt}/state", f"{attempt}/quarantine", previous)
         catalog = card_load.build_catalog(spark, stored, state)
-        catalog["cards"].write.mode("overwrite").parquet(f"{folder}/cards")
-        _mark_complete(spark, folder)
+        catalog["cards"].write.parquet(f"{attempt}/cards")
+        _mark_complete(spark, folder, attempt)
 
     _drain(stream, handle, f"{work}/checkpoint")
     return _newest(spark, f"{work}/out", "batch-")
@@ -82,7 +90,7 @@ def stream_card_edits(spark: SparkSession, root: str, work: str | None = None) -
     folder = stream_card_edit_folder(spark, stored, root, work, file_glob="card_edits.parquet")
     if folder is None:
         return inp.catalog_cards
-    return spark.read.schema(schemas.CARDS).parquet(f"{folder}/cards")
+    return spark.read.schema(schemas.CARDS).parquet(f"{_attempt(spark, folder)}/cards")
 
 
 LATEST_STREAM_COLUMNS = ["trend", "avg", "low", "trend_foil"]
@@ -102,8 +110,8 @@ def stream_price_folder(spark: SparkSession, source: str, work: str, max_files_p
     def handle(batch: DataFrame, batch_id: int) -> None:
         folder = f"{work}/out/batch-{batch_id:012d}"
         fresh = _latest_entries(batch)
-        prev = _newest(spark, f"{work}/out", "batch-")
-        if prev and prev != folder:
+        prev = _newest(spark, f"{work}/out", "batch-", before=folder)
+        if prev:
             fresh = spark.read.parquet(f"{prev}/latest").unionByName(fresh).groupBy("id_product").agg(
                 F.max("b").alias("b"))
         fresh.write.mode("overwrite").parquet(f"{folder}/latest")
@@ -135,19 +143,20 @@ def stream_content_folder(spark: SparkSession, source: str, work: str, max_files
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         folder = f"{work}/out/batch-{batch_id:012d}"
-        prev = _newest(spark, f"{work}/out", "batch-")
+        prev = _newest(spark, f"{work}/out", "batch-", before=folder)
         docs = batch.dropDuplicates(["doc_id"])
-        if prev and prev != folder:
+        if prev:
             seen = spark.read.schema(schemas.CONTENT_DOCS).parquet(f"{prev}/docs")
             docs = seen.unionByName(docs.join(seen.select("doc_id"), "doc_id", "left_anti"))
         docs.write.mode("overwrite").parquet(f"{folder}/docs")
         log = spark.read.schema(schemas.CONTENT_DOCS).parquet(f"{folder}/docs")
-        feed = materialize(feeds.read_content_feed(log), f"{folder}/feed-{batch_id}",
+        attempt = f"{folder}/attempt-{uuid.uuid4().hex[:8]}"
+        feed = materialize(feeds.read_content_feed(log), f"{attempt}/feed",
                            int(spark.conf.get("spark.sql.shuffle.partitions")))
         validate_card_edits(feed, dedupe=False).where(F.col("rule").isNotNull()) \
             .write.mode("overwrite").parquet(f"{folder}/quarantine")
         valid = valid_edits(feed, dedupe=False)
-        state = card_load.materialize_state(card_load.edit_state(valid), f"{folder}/state-{batch_id}")
+        state = card_load.materialize_state(card_load.edit_state(valid), f"{attempt}/state")
         content_cards(valid, state).select(*CONTENT_OUTPUT) \
             .write.mode("overwrite").parquet(f"{folder}/cards")
         _mark_complete(spark, folder)

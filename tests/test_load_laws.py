@@ -36,7 +36,8 @@ def test_batch_resume_stream_and_as_of_agree(spark, data_root):
             if f.endswith(".parquet"):
                 os.link(f"{src}/part-{p}/{f}", f"{stream_src}/{p}-{f}")
     out = stream_card_edit_folder(spark, stored, stream_src, tempfile.mkdtemp(prefix="stream-"))
-    assert multiset(spark.read.parquet(f"{out}/cards").collect()) == want
+    attempt = spark.read.parquet(f"{out}/_COMPLETE").first()["attempt"]
+    assert multiset(spark.read.parquet(f"{attempt}/cards").collect()) == want
 
     top = inp.card_edits.agg(F.max("seq")).first()[0]
     assert multiset(catalog.catalog_as_of(spark, root, cutoff_seq=top).collect()) == want
