@@ -11,7 +11,6 @@ has at most one row per chunk and key.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +33,6 @@ def scan(df: DataFrame, key: str, seq: str, exprs: dict, how: str = "max",
     rows of the same ``key`` strictly before (``preceding``) or strictly after
     (``following``) the row in ``seq`` order. ``seq`` must be unique per key.
     """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     n = df.count()
     chunks = min(MAX_BUCKETS, max(1, -(-n // rows_per_chunk)))
     b = _bucketize(df, seq, chunks).withColumnRenamed("_bucket", "_chunk")
