@@ -170,12 +170,13 @@ def ingest_card_edits(spark: SparkSession, root: str, out_path: str | None = Non
 def catalog_as_of(spark: SparkSession, root: str, cutoff_seq: int | None = None) -> DataFrame:
     """The card catalogue as it stood after edits with seq <= cutoff_seq.
 
-    Default cutoff: the median seq of the log, a point in the middle of it.
+    Default cutoff: an approximate median seq (0.1% rank error), a point in the
+    middle of the log; the quantile sketch stays small whatever the log size.
     """
     inp = Inputs(spark, root)
     edits = inp.card_edits
     if cutoff_seq is None:
-        cutoff_seq = int(edits.approxQuantile("seq", [0.5], 0.0)[0])
+        cutoff_seq = int(edits.approxQuantile("seq", [0.5], 0.001)[0])
     catalog = card_load.load_card_edits(spark, _stored(spark, inp), edits.where(F.col("seq") <= cutoff_seq))
     return catalog["cards"]
 
