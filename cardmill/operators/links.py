@@ -51,9 +51,14 @@ def merge_link_states(a, b):
     return a[0].unionByName(b[0]).distinct(), merge_first_spellings(a[1], b[1])
 
 
-def bridge(links: DataFrame, cards: DataFrame, table: DataFrame, id_name: str) -> DataFrame:
-    """(card_id, <id_name>) rows for (card_key, key) links."""
-    ck = key_ids(cards, "riot_id").select(F.col("key").alias("card_key"), F.col("id").alias("card_id"))
+def card_key_ids(cards: DataFrame) -> DataFrame:
+    """(card_key, card_id): the card each key's links attach to (smallest id per key)."""
+    return key_ids(cards, "riot_id").select(F.col("key").alias("card_key"), F.col("id").alias("card_id"))
+
+
+def bridge(links: DataFrame, card_ids: DataFrame, table: DataFrame, id_name: str) -> DataFrame:
+    """(card_id, <id_name>) rows for (card_key, key) links; ``card_ids`` from ``card_key_ids``."""
+    ck = card_ids
     dk = key_ids(table).select("key", F.col("id").alias(id_name))
     return links.join(ck, "card_key").join(dk, "key").select("card_id", id_name).distinct()
 

@@ -25,7 +25,7 @@ from cardmill.operators.dimensions import (
 )
 from cardmill.operators.edits import rejection_rule, valid_edits, validate_card_edits
 from cardmill.operators.links import (
-    BRIDGE_ID, LIST_DIMENSIONS, bridge, link_state, merge_link_states,
+    BRIDGE_ID, LIST_DIMENSIONS, bridge, card_key_ids, link_state, merge_link_states,
 )
 from cardmill.operators.merge import card_state, merge_card_states, merge_cards, new_card_keys
 from cardmill.operators.ordering import dense_ids_by_group, max_ids
@@ -106,10 +106,13 @@ def build_catalog(spark: SparkSession, stored: dict, state: dict) -> dict:
     out["cards"], out["touched_cards"] = merge_cards(
         stored["cards"], state["cards"], out["rarities"], out["sets"], ids["cards"]
     )
+    # Every bridge maps card keys to ids; the map is computed once and
+    # checkpointed instead of re-running the card merge for each bridge.
+    card_map = card_key_ids(out["cards"]).checkpoint(eager=True)
     for d in LIST_DIMENSIONS:
         table, _ = dims.add_missing(stored[d], state[f"{d}_names"], ids[d])
         out[d] = table
-        new_links = bridge(state[f"{d}_links"], out["cards"], table, BRIDGE_ID[d])
+        new_links = bridge(state[f"{d}_links"], card_map, table, BRIDGE_ID[d])
         out[f"card_{d}"] = stored[f"card_{d}"].unionByName(new_links).distinct()
     return out
 
