@@ -11,10 +11,12 @@ has at most one row per chunk and key.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmill.operators.ordering import MAX_BUCKETS, _bucketize
+from cardmill.session import checkpoint_root
 
 ROWS_PER_CHUNK = 1_000_000
 
@@ -33,9 +35,11 @@ def scan(df: DataFrame, key: str, seq: str, exprs: dict, how: str = "max",
     rows of the same ``key`` strictly before (``preceding``) or strictly after
     (``following``) the row in ``seq`` order. ``seq`` must be unique per key.
     """
-    n = df.count()
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = cached.count()
     chunks = min(MAX_BUCKETS, max(1, -(-n // rows_per_chunk)))
-    b = _bucketize(df, seq, chunks).withColumnRenamed("_bucket", "_chunk")
+    b = _bucketize(cached, seq, chunks).withColumnRenamed("_bucket", "_chunk")
     for name, e in exprs.items():
         b = b.withColumn("_e_" + name, e)
     seg = b.groupBy(key, "_chunk").agg(*[_agg(how, F.col("_e_" + n)).alias("_s_" + n) for n in exprs])
@@ -49,4 +53,8 @@ def scan(df: DataFrame, key: str, seq: str, exprs: dict, how: str = "max",
     out = b.join(carry, [key, "_chunk"])
     for name in exprs:
         out = out.withColumn(name, _combine(how, _agg(how, F.col("_e_" + name)).over(within), F.col("_c_" + name)))
-    return out.drop("_chunk", *["_e_" + n for n in exprs], *["_c_" + n for n in exprs])
+    # The result is checkpointed to the shared checkpoint folder, so the cached
+    # input can be released and later stages start from the written result.
+    result = out.drop("_chunk", *["_e_" + n for n in exprs], *["_c_" + n for n in exprs]).checkpoint(eager=True)
+    cached.unpersist()
+    return result
