@@ -811,7 +811,41 @@ FROM folded f LEFT JOIN types ty USING (card_key) LEFT JOIN domains d USING (car
 LEFT JOIN artists a USING (card_key) LEFT JOIN tags tg USING (card_key) LEFT JOIN keywords k USING (card_key)
 """
 
+PRINTING_CLUSTERS = """
+WITH RECURSIVE
+cards AS (SELECT id, cardmarket_id, lower(trim(name)) AS nk FROM catalog_cards),
+meta AS (
+  SELECT DISTINCT u.x.idProduct AS p, u.x.idMetacard AS m FROM product_pages, unnest(products) AS u(x)
+  WHERE u.x.idMetacard IS NOT NULL AND u.x.idProduct IS NOT NULL),
+cm AS (SELECT c.id, m.m FROM cards c JOIN meta m ON m.p = c.cardmarket_id),
+edges AS (
+  SELECT a.id AS src, b.id AS dst FROM cards a JOIN cards b ON a.cardmarket_id = b.cardmarket_id
+  UNION SELECT a.id, b.id FROM cards a JOIN cards b ON a.nk = b.nk
+  UNION SELECT a.id, b.id FROM cm a JOIN cm b ON a.m = b.m),
+reach(node, comp) AS (
+  SELECT id, id FROM cards
+  UNION
+  SELECT e.dst, r.comp FROM reach r JOIN edges e ON e.src = r.node),
+lab AS (SELECT node, min(comp) AS c FROM reach GROUP BY node)
+SELECT node AS card_id, c AS cluster_id, count(*) OVER (PARTITION BY c) AS size FROM lab
+"""
+
+ARTIST_COLLAB_COMPONENTS = "WITH RECURSIVE" + VALID_EDITS.split("WITH", 1)[1] + ARTIST_TOKENS + """,
+nodes AS (SELECT DISTINCT lower(rtrim(token)) AS node FROM tokens),
+edges AS (
+  SELECT DISTINCT lower(rtrim(a.token)) AS src, lower(rtrim(b.token)) AS dst
+  FROM tokens a JOIN tokens b ON a.seq = b.seq),
+reach(node, comp) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT e.dst, r.comp FROM reach r JOIN edges e ON e.src = r.node),
+lab AS (SELECT node, min(comp) AS c FROM reach GROUP BY node)
+SELECT node AS artist_key, c AS component, count(*) OVER (PARTITION BY c) AS size FROM lab
+"""
+
 REFERENCE_SQL = {
+    "printing_clusters": PRINTING_CLUSTERS,
+    "artist_collab_components": ARTIST_COLLAB_COMPONENTS,
     "resume_card_ingest": INGEST_CARD_EDITS,
     "stream_card_edits": INGEST_CARD_EDITS,
     "stream_price_guides": STREAM_PRICE_GUIDES,
