@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmill.llm import secrets, simhash
+from cardmill.llm import decontaminate, language_id, pieces, quality, repeats, secrets, simhash, threshold_search, toxicity
+from cardmill.llm.samples import fold
 from cardmill.sources.tables import table_path
 
 
@@ -28,3 +29,55 @@ def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash fingerprint of every document and the smallest id of its group of near duplicates."""
     found = simhash.near_duplicates(_read(spark, folder, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def documents_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the documents outside the held-out fold."""
+    docs = _read(spark, folder, "documents")
+    held_out = fold("doc_id", 3) == 1
+    network = language_id.fit(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_id.language_column(F.col("text"), network).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, learned from the labels outside the held-out fold."""
+    docs, held_out = _read(spark, folder, "documents"), fold("doc_id", 4) == 2
+    model = toxicity.fit(docs, _read(spark, folder, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_column(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learned from good labels outside the held-out fold and unlabelled texts."""
+    docs, held_out = _read(spark, folder, "documents"), fold("doc_id", 4) == 2
+    model = quality.fit(docs, _read(spark, folder, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_column(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The piece ids of every document and whether they decode to its text."""
+    model = pieces.load_model()
+    coded = _read(spark, folder, "documents").select("doc_id", "text", pieces.encode_column(F.col("text"), model).alias("tokens"))
+    same = pieces.decode_column(F.col("tokens"), model).eqNullSafe(F.col("text"))
+    return coded.select("doc_id", F.coalesce(F.size("tokens"), F.lit(0)).alias("n_tokens"), same.alias("round_trip"), "tokens")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents hold, with the edits between them."""
+    return decontaminate.find_leaks(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector with all others."""
+    rows = _read(spark, folder, "embeddings").select(
+        F.col("vec_id").cast("long").alias("id"), threshold_search.whole_components(F.col("embedding")).alias("vector"))
+    found = threshold_search.top_k(rows, rows.where(F.col("id") % 100 == 0))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats elsewhere, and a digest of what remains."""
+    cut = repeats.remove_repeats(_read(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
