@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmill.llm import decontaminate, language_id, pieces, quality, repeats, secrets, simhash, threshold_search, toxicity
+from cardmill.llm import decontaminate, language_id, main_text, pieces, quality, repeats, secrets, simhash, threshold_search, toxicity
 from cardmill.llm.samples import fold
 from cardmill.sources.tables import table_path
 
@@ -81,3 +81,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats elsewhere, and a digest of what remains."""
     cut = repeats.remove_repeats(_read(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every page and its length in code points."""
+    texts = main_text.main_texts(_read(spark, folder, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

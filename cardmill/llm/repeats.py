@@ -31,7 +31,7 @@ from cardmill.llm.suffixes import repeated_starts
 from cardmill.session import materialize, work_dir
 
 LENGTH = 400
-GRAM = 64
+GRAM = 200
 CROWDED = 2000
 #: Bytes of text in one suffix array.
 SHARD = 1 << 20
@@ -65,9 +65,10 @@ def stretches(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray
     data, out = np.frombuffer(text, np.uint8), []
     for at in range(0, len(data) - length + 1, PIECE):
         part = data[at:at + PIECE + length - 1]
-        grams = _window_hashes(part, GRAM)
+        gram = min(GRAM, length // 2)
+        grams = _window_hashes(part, gram)
         places = np.arange(len(grams), dtype=np.uint64)
-        anchor = _least(grams & np.uint64(-(1 << 24) % (1 << 64)) | places, length - GRAM + 1) & np.uint64((1 << 24) - 1)
+        anchor = _least(grams & np.uint64(-(1 << 24) % (1 << 64)) | places, length - gram + 1) & np.uint64((1 << 24) - 1)
         first = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
         last = np.r_[first[1:], len(anchor)] - 1
         out.append((first + at, last + at, grams[anchor[first]].view(np.int64)))

@@ -29,19 +29,22 @@ def _sweep(order: np.ndarray, text: np.ndarray, kind: np.ndarray, starts: np.nda
 
     Free places of ``order`` hold -1; ``heads`` is the next free place at the front of each bucket.
     """
+    # Whether the suffix before each one is of this kind; free places read the last entry.
+    follows = np.concatenate(([False], kind[:-1], [False]))
+
     def fed(items: np.ndarray) -> np.ndarray:
-        items = items[items > 0] - 1
-        return items[kind[items]]
+        """The suffixes one symbol longer than ``items`` that this sweep places."""
+        return items[follows[items]] - 1
 
     low, most = 0, 1 << 12
     last = len(starts) - 1
     while low < last:
         high = max(low + 1, min(last, int(np.searchsorted(starts, starts[low] + most, side="right")) - 1))
         items = order[starts[low]:starts[high]]
-        new = fed(items[items >= 0])
+        new = fed(items)
         symbols = text[new]
         if len(new) and (nearest := int(symbols.min())) < high:
-            most = max(64, most // 2)
+            most = max(64, 2 * most // 3)
             high = max(nearest, low + 1)
             if nearest == low:  # runs of one symbol feed their own bucket
                 wave = order[starts[low]:heads[low]]
@@ -51,18 +54,20 @@ def _sweep(order: np.ndarray, text: np.ndarray, kind: np.ndarray, starts: np.nda
                     order[heads[low]:heads[low] + len(wave)] = wave
                     heads[low] += len(wave)
             items = order[starts[low]:starts[high]]
-            new = fed(items[items >= 0])
+            new = fed(items)
             symbols = text[new]
             new, symbols = new[symbols >= high], symbols[symbols >= high]
         else:
-            most *= 2
+            most += most // 4
         if len(new):
-            by = np.argsort(symbols, kind="stable")
+            # Short integers are sorted by counting, which is several times faster.
+            by = np.argsort(symbols.astype(np.uint16) if last < 1 << 16 else symbols, kind="stable")
             new, symbols = new[by], symbols[by]
-            first = np.flatnonzero(np.diff(symbols, prepend=-1))
-            count = np.diff(first, append=len(symbols))
-            order[np.repeat(heads[symbols[first]] - first, count) + np.arange(len(new))] = new
-            heads[symbols[first]] += count
+            first = np.concatenate(([0], np.flatnonzero(symbols[1:] != symbols[:-1]) + 1))
+            count = np.concatenate((first[1:], [len(symbols)])) - first
+            target = symbols[first]
+            order[np.repeat(heads[target] - first, count) + np.arange(len(new))] = new
+            heads[target] += count
         low = high
 
 
