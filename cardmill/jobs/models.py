@@ -11,42 +11,56 @@ from pyspark.sql import functions as F
 
 from cardmill.operators.edits import valid_edits
 from cardmill.operators.merge import folded_cards
-from cardmill.session import work_dir
+from cardmill.session import materialize, work_dir
 from cardmill.sources import feeds
 from cardmill.sources.tables import Inputs
 
-MIN_GROUP = 3
+#: Weights of a rarity's median against a group's, in cards; the best on training cards is used.
+SHRINKAGE = (2, 8, 32, 128, 1_000_000_000)
 
 
-def _median(col: str):
-    return F.percentile_approx(col, 0.5, 10000)
+def _price_estimates(cards: DataFrame, train: DataFrame) -> DataFrame:
+    """``cards`` with ``baseline``, the median log price of the rarity, and ``group``, that of rarity and set, with its size ``n``.
+
+    Medians are interpolated. Prices have two decimals, so an exact median keeps one
+    count per distinct price.
+    """
+    overall = train.agg(F.median("y").alias("m")).first()["m"]
+    by_rarity = train.groupBy("rarity_id").agg(F.median("y").alias("baseline"))
+    by_group = train.groupBy("rarity_id", "set_id").agg(F.median("y").alias("group"), F.count(F.lit(1)).alias("n"))
+    joined = cards.join(by_rarity, "rarity_id", "left").join(by_group, ["rarity_id", "set_id"], "left")
+    filled = joined.withColumn("baseline", F.coalesce("baseline", F.lit(overall)))
+    return filled.withColumn("group", F.coalesce("group", "baseline")).withColumn("n", F.coalesce("n", F.lit(0)))
+
+
+def _shrunk(weight: int):
+    return (F.col("n") * F.col("group") + weight * F.col("baseline")) / (F.col("n") + weight)
 
 
 def predict_card_price(spark: SparkSession, root: str, metrics_path: str | None = None) -> DataFrame:
     """Predict each stored card's trend price from its rarity and set.
 
-    The model is a shrunk median in log space: the median training label of
-    the card's (rarity, set) group when it has at least three labels, else of
-    its rarity, else overall. Cards whose id is divisible by 5 are held out;
-    the held-out median absolute log error of the model and of the per-rarity
-    median baseline are written to a metrics table.
+    The model is a mean of two medians in log space: that of the card's rarity and
+    set, weighted by its number of cards, and that of its rarity. The rarity's weight is
+    chosen on a fifth of the training cards. Cards whose id is divisible by 5
+    are held out; the held-out median absolute log error of the model and of the
+    per-rarity median baseline are written to a metrics table.
     """
     inp = Inputs(spark, root)
     latest = feeds.latest_prices(inp.price_pages, ["trend"])
     cards = inp.catalog_cards.select("id", "rarity_id", "set_id", "cardmarket_id")
     labelled = cards.join(latest, F.col("cardmarket_id") == F.col("id_product")).where(F.col("trend") > 0) \
         .select("id", "rarity_id", "set_id", F.log(F.col("trend").cast("double")).alias("y"))
+    labelled = materialize(labelled, work_dir(spark, "price-labels"))
     train = labelled.where(F.col("id") % 5 != 0)
-    overall = train.agg(_median("y").alias("m")).first()["m"]
-    by_rarity = train.groupBy("rarity_id").agg(_median("y").alias("m_r"))
-    by_group = train.groupBy("rarity_id", "set_id").agg(_median("y").alias("m_g"), F.count(F.lit(1)).alias("n_g"))
-    scored = (cards.join(by_rarity, "rarity_id", "left").join(by_group, ["rarity_id", "set_id"], "left")
-              .withColumn("baseline", F.coalesce("m_r", F.lit(overall)))
-              .withColumn("pred", F.when(F.col("n_g") >= MIN_GROUP, F.col("m_g")).otherwise(F.col("baseline"))))
+    trial = _price_estimates(train.where(F.col("id") % 5 == 1), train.where(F.col("id") % 5 != 1))
+    errors = trial.agg(*(F.avg(F.abs(_shrunk(k) - F.col("y"))).alias(str(k)) for k in SHRINKAGE)).first()
+    weight = min(SHRINKAGE, key=lambda k: (errors[str(k)] or 0.0, -k))
+    scored = _price_estimates(cards, train).withColumn("pred", _shrunk(weight))
     held = labelled.where(F.col("id") % 5 == 0).select("id", "y").join(scored.select("id", "pred", "baseline"), "id")
     metrics = held.agg(
-        _median(F.abs(F.col("pred") - F.col("y"))).alias("model_median_abs_log_error"),
-        _median(F.abs(F.col("baseline") - F.col("y"))).alias("baseline_median_abs_log_error"),
+        F.median(F.abs(F.col("pred") - F.col("y"))).alias("model_median_abs_log_error"),
+        F.median(F.abs(F.col("baseline") - F.col("y"))).alias("baseline_median_abs_log_error"),
         F.count(F.lit(1)).alias("held_out_cards"))
     metrics.write.parquet(metrics_path or work_dir(spark, "price-model-metrics"))
     return scored.select(F.col("id").alias("card_id"), F.exp("pred").alias("predicted_trend"))

@@ -69,14 +69,18 @@ def dedupe_card_edits(edits: DataFrame) -> DataFrame:
 
 
 def validate_card_edits(edits: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Every edit with a ``rule`` column: the first failing rule, NULL when valid."""
-    base = distinct_edits(edits) if dedupe else edits
-    return base.withColumn("rule", rejection_rule())
+    """Every edit with a ``rule`` column: the first failing rule, NULL when valid.
+
+    Copies are identical, so each row is judged before copies are dropped: the
+    shuffle on ``seq`` then carries only the columns that the caller reads.
+    """
+    judged = edits.withColumn("rule", rejection_rule())
+    return distinct_edits(judged) if dedupe else judged
 
 
 def rejected_edits(edits: DataFrame) -> DataFrame:
     """Quarantine: the rejected edits, unchanged, with their rule."""
-    return validate_card_edits(edits).where(F.col("rule").isNotNull())
+    return distinct_edits(validate_card_edits(edits, dedupe=False).where(F.col("rule").isNotNull()))
 
 
 def valid_edits(edits: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -85,8 +89,8 @@ def valid_edits(edits: DataFrame, dedupe: bool = True) -> DataFrame:
     The merges downstream are idempotent (max/min over ``seq``), so a caller that
     only folds may pass ``dedupe=False`` and skip the shuffle on ``seq``.
     """
-    base = distinct_edits(edits) if dedupe else edits
-    return base.where(rejection_rule().isNull()).withColumn("card_key", card_key("riot_id"))
+    valid = edits.where(rejection_rule().isNull()).withColumn("card_key", card_key("riot_id"))
+    return distinct_edits(valid) if dedupe else valid
 
 
 def list_tokens(edits: DataFrame, text_col: str, delimiter: str, lower: bool) -> DataFrame:

@@ -12,14 +12,12 @@ the quantiles.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardmill.session import checkpoint_root
+from cardmill.session import materialize, work_dir
 
 ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 4096
 
 
 def _bucketize(df: DataFrame, lead: str, buckets: int) -> DataFrame:
@@ -44,39 +42,35 @@ def ordered_offsets(df: DataFrame, order_cols: list[str], weight: str | None = N
 
     ``order_cols`` must order each group's rows totally. With weight 1,
     ``out + 1`` is the row's 1-based rank, so ``max_id + out + 1`` gives dense
-    ids. The result is checkpointed to the shared checkpoint folder: it is
-    computed once, and later plans start from it instead of repeating its
-    lineage.
+    ids. The result is written to the shared checkpoint folder: it is computed
+    once, and later plans start from it instead of repeating its lineage.
     """
     groups = list(group_cols or [])
-    checkpoint_root(df.sparkSession)
+    folder = work_dir(df.sparkSession, "ordering")
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
-    cached = df.withColumn("_w", w).persist(StorageLevel.MEMORY_AND_DISK)
-    n = cached.count()
-    buckets = min(MAX_BUCKETS, max(1, -(-n // rows_per_bucket)))
+    rows = materialize(df.withColumn("_w", w), f"{folder}/rows")
+    buckets = max(1, -(-rows.count() // rows_per_bucket))
     preceding = (Window.unboundedPreceding, -1)
     if buckets == 1:
         # At most ``rows_per_bucket`` rows in all: a task per group numbers them.
         inside = Window.partitionBy(*groups).orderBy(*order_cols).rowsBetween(*preceding)
-        result = cached.withColumn(out, F.coalesce(F.sum("_w").over(inside), F.lit(0))).drop("_w")
+        result = rows.withColumn(out, F.coalesce(F.sum("_w").over(inside), F.lit(0))).drop("_w")
     else:
-        b = _bucketize(cached, order_cols[0], buckets)
-        totals = b.groupBy(*groups, "_bucket").agg(F.sum("_w").alias("_t"))
-        # One row per group and bucket: bounded by the number of groups times
-        # MAX_BUCKETS whatever the data size, so this window and the broadcast
-        # below stay small.
+        # Ranges follow the columns' own order, whatever their types. They are
+        # written, so that the totals and the rows see the same ranges.
+        ranged = rows.repartitionByRange(buckets, *order_cols).withColumn("_bucket", F.spark_partition_id())
+        ranged = materialize(ranged, f"{folder}/ranges")
+        totals = ranged.groupBy(*groups, "_bucket").agg(F.sum("_w").alias("_t"))
         across = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(*preceding)
         base = totals.select(*groups, "_bucket",
                              F.coalesce(F.sum("_t").over(across), F.lit(0)).alias("_base"))
         inside = Window.partitionBy(*groups, "_bucket").orderBy(*order_cols).rowsBetween(*preceding)
         result = (
-            b.join(F.broadcast(base), [*groups, "_bucket"])
+            ranged.join(base, [*groups, "_bucket"])
             .withColumn(out, F.col("_base") + F.coalesce(F.sum("_w").over(inside), F.lit(0)))
             .drop("_bucket", "_base", "_w")
         )
-    result = result.checkpoint(eager=True)
-    cached.unpersist()
-    return result
+    return materialize(result, f"{folder}/result")
 
 
 def dense_ids(df: DataFrame, order_cols: list[str], start_after, out: str = "id") -> DataFrame:

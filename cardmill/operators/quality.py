@@ -103,3 +103,23 @@ def missing_sort_order(tables: dict) -> DataFrame:
         for d in ["types", "rarities", "domains"]
     ]
     return frames[0].unionByName(frames[1]).unionByName(frames[2])
+
+
+def bridge_orphans(links: DataFrame, cards: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
+    """Links whose card or dimension row doesn't exist, once per distinct pair of a link table.
+
+    ``links`` has ``card_id``, ``dimension`` and ``dimension_id``; ``dimensions`` holds a table with an
+    ``id`` for each dimension.
+    """
+    known = None
+    for name, table in dimensions.items():
+        ids = table.select(F.lit(name).alias("dimension"), F.col("id").alias("dimension_id"))
+        known = ids if known is None else known.unionByName(ids)
+    pairs = links.where(F.col("dimension_id").isNotNull()).groupBy("dimension", "card_id", "dimension_id").agg(
+        F.count(F.lit(1)).alias("link_rows"))
+    card_ids = cards.select(F.col("id").alias("card_id"), F.lit(True).alias("_card")).distinct()
+    found = (pairs.join(card_ids, "card_id", "left")
+             .join(known.distinct().withColumn("_row", F.lit(True)), ["dimension", "dimension_id"], "left"))
+    return found.where("_card is null or _row is null").select(
+        F.concat(F.lit("card_"), "dimension").alias("table_name"), "card_id", "dimension_id",
+        F.col("_card").isNull().alias("card_missing"), F.col("_row").isNull().alias("dimension_missing"), "link_rows")

@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardmill.operators.ordering import MAX_BUCKETS, _bucketize
+from cardmill.operators.ordering import _bucketize
 from cardmill.session import checkpoint_root
 
 ROWS_PER_CHUNK = 1_000_000
@@ -38,7 +38,7 @@ def scan(df: DataFrame, key: str, seq: str, exprs: dict, how: str = "max",
     checkpoint_root(df.sparkSession)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     n = cached.count()
-    chunks = min(MAX_BUCKETS, max(1, -(-n // rows_per_chunk)))
+    chunks = max(1, -(-n // rows_per_chunk))
     b = _bucketize(cached, seq, chunks).withColumnRenamed("_bucket", "_chunk")
     for name, e in exprs.items():
         b = b.withColumn("_e_" + name, e)

@@ -22,16 +22,17 @@ from cardmill.plans import card_load
 from cardmill.session import materialize, work_dir
 from cardmill.sources import feeds
 from cardmill.sources.catalog_io import list_folders, path_exists
-from cardmill.sources.tables import Inputs
+from cardmill.sources.tables import Inputs, table_path
 
 
-def read_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int = 1,
-                file_glob: str | None = None) -> DataFrame:
-    """A file stream over folder ``source``; ``file_glob`` limits it to matching files."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(source)
+def read_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
+    """A stream over the files of ``source``: one file, or a folder of part files.
+
+    Spark streams a single file only when a pattern names it, hence the pattern
+    that matches just this name.
+    """
+    pattern = f"{source[:-1]}[{source[-1]}]"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(pattern)
 
 
 def _newest(spark: SparkSession, root: str, prefix: str, before: str | None = None):
@@ -61,9 +62,9 @@ def _drain(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def stream_card_edit_folder(spark: SparkSession, stored: dict, source: str, work: str,
-                            max_files_per_trigger: int = 1, file_glob: str | None = None) -> str:
+                            max_files_per_trigger: int = 1) -> str:
     """Apply a folder of card edit files as a stream; returns the newest output folder."""
-    stream = read_stream(spark, source, schemas.CARD_EDITS, max_files_per_trigger, file_glob)
+    stream = read_stream(spark, source, schemas.CARD_EDITS, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         folder = f"{work}/out/batch-{batch_id:012d}"
@@ -87,7 +88,7 @@ def stream_card_edits(spark: SparkSession, root: str, work: str | None = None) -
     inp = Inputs(spark, root)
     stored = card_load.stored_catalog(spark, inp.catalog_cards, inp.catalog_sets, inp.catalog_rarities)
     work = work or work_dir(spark, "edit-stream")
-    folder = stream_card_edit_folder(spark, stored, root, work, file_glob="card_edits.parquet")
+    folder = stream_card_edit_folder(spark, stored, table_path(root, "card_edits"), work)
     if folder is None:
         return inp.catalog_cards
     return spark.read.schema(schemas.CARDS).parquet(f"{_attempt(spark, folder)}/cards")
@@ -102,10 +103,9 @@ def _latest_entries(pages: DataFrame) -> DataFrame:
         F.max(F.struct("version", "page_id", "position", *LATEST_STREAM_COLUMNS)).alias("b"))
 
 
-def stream_price_folder(spark: SparkSession, source: str, work: str, max_files_per_trigger: int = 1,
-                        file_glob: str | None = None):
+def stream_price_folder(spark: SparkSession, source: str, work: str, max_files_per_trigger: int = 1):
     """Stream a folder of price page files into a latest-price table per product."""
-    stream = read_stream(spark, source, schemas.PRICE_PAGES, max_files_per_trigger, file_glob)
+    stream = read_stream(spark, source, schemas.PRICE_PAGES, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         folder = f"{work}/out/batch-{batch_id:012d}"
@@ -124,7 +124,7 @@ def stream_price_folder(spark: SparkSession, source: str, work: str, max_files_p
 def stream_price_guides(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Latest price per product, kept up to date as price pages stream in."""
     work = work or work_dir(spark, "price-stream")
-    folder = stream_price_folder(spark, root, work, file_glob="price_pages.parquet")
+    folder = stream_price_folder(spark, table_path(root, "price_pages"), work)
     if folder is None:
         return spark.createDataFrame([], "id_product bigint, version bigint, trend decimal(12,2), "
                                          "avg decimal(12,2), low decimal(12,2), trend_foil decimal(12,2)")
@@ -132,14 +132,13 @@ def stream_price_guides(spark: SparkSession, root: str, work: str | None = None)
         "id_product", "b.version", *[f"b.{c}" for c in LATEST_STREAM_COLUMNS])
 
 
-def stream_content_folder(spark: SparkSession, source: str, work: str, max_files_per_trigger: int = 1,
-                          file_glob: str | None = None):
+def stream_content_folder(spark: SparkSession, source: str, work: str, max_files_per_trigger: int = 1):
     """Stream content documents; each micro-batch appends unseen documents to a
     document log and rebuilds the content catalogue from the log, so documents
     arriving late still apply in doc_id order."""
     from cardmill.jobs.content import CONTENT_OUTPUT, content_cards
 
-    stream = read_stream(spark, source, schemas.CONTENT_DOCS, max_files_per_trigger, file_glob)
+    stream = read_stream(spark, source, schemas.CONTENT_DOCS, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         folder = f"{work}/out/batch-{batch_id:012d}"
@@ -168,19 +167,27 @@ def stream_content_folder(spark: SparkSession, source: str, work: str, max_files
 def stream_content_docs(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Content documents loaded as they land; drained result equals the batch content load."""
     work = work or work_dir(spark, "content-stream")
-    folder = stream_content_folder(spark, root, work, file_glob="content_docs.parquet")
+    folder = stream_content_folder(spark, table_path(root, "content_docs"), work)
     return spark.read.parquet(f"{folder}/cards")
 
 
 def windowed_edit_counts(spark: SparkSession, root: str, work: str | None = None,
                          watermark: str = "1 day", window: str = "1 hour") -> DataFrame:
-    """Card edits per hour of edit time, with a watermark dropping edits that arrive too late."""
+    """Card edits per hour of edit time, with a watermark dropping edits that arrive too late.
+
+    Only the seq values inside the watermark are kept as state. Every micro-batch
+    writes its own counts, under its number, so a repeated batch replaces them;
+    the newest hours are counted without waiting for the watermark to pass.
+    """
     work = work or work_dir(spark, "edit-counts")
-    stream = read_stream(spark, root, schemas.CARD_EDITS, file_glob="card_edits.parquet")
-    counts = (stream.dropDuplicates(["seq"]).withWatermark("edited_at", watermark)
-              .groupBy(F.window("edited_at", window)).agg(F.count(F.lit(1)).alias("edits"))
-              .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "edits"))
-    q = (counts.writeStream.outputMode("append").format("parquet").option("path", f"{work}/out")
-         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
-    return spark.read.parquet(f"{work}/out")
+    stream = read_stream(spark, table_path(root, "card_edits"), schemas.CARD_EDITS)
+    counts = (stream.select("seq", "edited_at").withWatermark("edited_at", watermark)
+              .dropDuplicatesWithinWatermark(["seq"])
+              .select(F.window("edited_at", window).alias("window")))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.groupBy("window").agg(F.count(F.lit(1)).alias("edits")).write.mode("overwrite").parquet(f"{work}/out/batch={batch_id}")
+
+    _drain(counts, handle, f"{work}/checkpoint")
+    return (spark.read.parquet(f"{work}/out").groupBy("window").agg(F.sum("edits").alias("edits"))
+            .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "edits"))

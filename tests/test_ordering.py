@@ -56,3 +56,9 @@ def test_chunked_scan_matches_brute_force(spark):
     for r in nxt:
         after = [s for s, _ in by_key[r.k] if s > r.seq]
         assert r.nxt == (min(after) if after else None)
+
+
+def test_text_keys_are_numbered_over_many_ranges(spark):
+    keys = [f"k{i * 7919 % 500:03d}-x" for i in range(500)]
+    got = ordered_offsets(spark.createDataFrame([(k,) for k in keys], "k string"), ["k"], rows_per_bucket=30)
+    assert {r.k: r.before for r in got.collect()} == {k: i for i, k in enumerate(sorted(keys))}
