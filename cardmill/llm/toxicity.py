@@ -128,7 +128,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
            .select(F.col(id_col).alias("id"), terms_column(F.col(text_col)).alias("terms"), "_label").toPandas().sort_values("id"))
     if got.empty:
         return FactorizationMachine(0.0, np.zeros(SLOTS, np.int32), np.zeros((1, 1 + FACTORS), np.float32))
-    return train(got["terms"].tolist(), got["_label"].to_numpy())
+    return train([np.array(x, np.int32) for x in got["terms"]], got["_label"].to_numpy())
 
 
 def toxicity_column(text: Column, model: FactorizationMachine) -> Column:
