@@ -31,9 +31,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     Documents without an id can't be told apart and are kept.
     """
     groups = simhash.near_duplicates(docs.where(F.col("doc_id").isNotNull()))
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where(F.col("doc_id").isNull()))
+    first = groups.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
+    first = materialize(first, work_dir(spark, "kept-ids"))
+    # Only texts whose id occurs more than once have to be gathered by id.
+    single = docs.join(first.where("rows = 1").select("doc_id"), "doc_id", "left_semi")
+    repeated = docs.join(first.where("rows > 1").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return single.unionByName(repeated).unionByName(docs.where(F.col("doc_id").isNull()))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
