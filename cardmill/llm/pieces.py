@@ -25,7 +25,7 @@ MARKER = "▁"
 #: Score of a character without a piece, below the lowest score.
 UNKNOWN_PENALTY = 10.0
 #: Characters of text that are encoded at once.
-BLOCK = 1 << 21
+BLOCK = 1 << 20
 
 
 @dataclass
