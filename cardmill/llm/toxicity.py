@@ -29,13 +29,15 @@ SLOTS = 1 << 18
 STEM = 4
 FACTORS = 4
 LEAST_TEXTS = 4
-LEAST_DEVIATIONS = 3.0
+LEAST_DEVIATIONS = 4.0
 #: Most labelled texts that training uses.
 TRAINING_TEXTS = 12000
 EPOCHS = 10
 BATCH = 128
 RATE = 0.1
 DECAY = 1e-4
+#: Part of a slot's log odds ratio that its weight starts from.
+START = 0.3
 _SPACES = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in range(256))
 
 
@@ -99,6 +101,9 @@ def train(lists: list[np.ndarray], labels: np.ndarray, seed: int = 3) -> Factori
     rows[used] = np.arange(1, len(used) + 1)
     lists = [r[r > 0] for r in (rows[x] for x in lists)]
     weights = np.zeros((len(used) + 1, 1 + FACTORS))
+    # A slot starts from its own evidence; terms that mostly occur together would otherwise share one weight.
+    odds = np.log((toxic[used] + rate) / (count[used] - toxic[used] + 1 - rate)) - np.log(rate / (1 - rate))
+    weights[1:, 0] = START * odds
     weights[1:, 1:] = rng.normal(0, 0.01, (len(used), FACTORS))
     bias, totals, bias_total = float(np.log(rate / (1 - rate))), np.full_like(weights, 1e-2), 1e-2
     for _ in range(EPOCHS):
