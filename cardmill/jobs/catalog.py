@@ -10,12 +10,12 @@ from cardmill.functions.card_ids import card_key, set_code
 from cardmill.operators import dimensions as dims
 from cardmill.operators.edits import valid_edits
 from cardmill.operators.links import insert_card_tag as insert_card_tag_op
-from cardmill.operators.links import link_state, mentions, named_links
+from cardmill.operators.links import BRIDGE_ID, bridge, card_key_ids, link_state, mentions, named_links
 from cardmill.operators.merge import card_state, merge_cards
 from cardmill.operators.ordering import dense_ids, max_id
 from cardmill.operators.quality import missing_sort_order as missing_sort_order_op
 from cardmill.plans import card_load
-from cardmill.session import work_dir
+from cardmill.session import materialize, work_dir
 from cardmill.sources.catalog_io import metadata_frame
 from cardmill.sources.catalog_io import write_catalog as write_catalog_folder
 from cardmill.sources.tables import Inputs
@@ -36,14 +36,16 @@ def bootstrap_tables(spark: SparkSession, inp: Inputs) -> dict:
 def bootstrap_catalog(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Apply dimension presets as upserts and return every dimension row afterwards.
 
-    The four dimension tables are written to a catalogue folder (metadata last).
+    The four dimension tables are written to a catalogue folder (metadata last),
+    and the rows that presets touched beside it, in ``<path>-touched``.
     """
     inp = Inputs(spark, root)
     boot = bootstrap_tables(spark, inp)
     path = out_path or work_dir(spark, "bootstrap")
     write_catalog_folder({d: t for d, (t, _) in boot.items()}, path, metadata_frame(spark))
     frames = []
-    for d, _ in boot.items():
+    for d, (_, touched) in boot.items():
+        touched.write.parquet(f"{path}-touched/{d}")
         t = spark.read.schema(schemas.CATALOG[d]).parquet(f"{path}/{d}")
         frames.append(t.withColumn("dimension", F.lit(d)))
     out = frames[0]
@@ -118,15 +120,17 @@ def missing_sort_order(spark: SparkSession, root: str) -> DataFrame:
     })
 
 
+def _new_card_ids(stored: DataFrame, valid: DataFrame) -> DataFrame:
+    """(card_key, first_seq, id) of the card keys that ``stored`` lacks."""
+    firsts = valid.groupBy("card_key").agg(F.min("seq").alias("first_seq"))
+    new = firsts.join(stored.select(card_key("riot_id").alias("card_key")).distinct(), "card_key", "left_anti")
+    return dense_ids(new, ["first_seq"], max_id(stored)).select("card_key", "first_seq", "id")
+
+
 def assign_card_ids(spark: SparkSession, root: str) -> DataFrame:
     """Dense ids for card keys the stored catalogue lacks, in order of first seq."""
     inp = Inputs(spark, root)
-    firsts = _valid(inp, dedupe=False).groupBy("card_key").agg(F.min("seq").alias("first_seq"))
-    stored = inp.catalog_cards
-    new = firsts.join(stored.select(card_key("riot_id").alias("card_key")).distinct(),
-                      "card_key", "left_anti")
-    return dense_ids(new, ["first_seq"], max_id(stored)).select(
-        F.col("card_key"), "first_seq", "id")
+    return _new_card_ids(inp.catalog_cards, _valid(inp, dedupe=False))
 
 
 def _merge(spark, inp: Inputs, edits: DataFrame):
@@ -186,35 +190,48 @@ def insert_card_tag(spark: SparkSession, root: str) -> DataFrame:
     return insert_card_tag_op(_valid(Inputs(spark, root)))
 
 
-def _links(spark, root, dimension, name_col):
-    links, firsts = link_state(_valid(Inputs(spark, root), dedupe=False), dimension)
-    return links, firsts
+def _links(spark: SparkSession, root: str, dimension: str, out_path: str | None):
+    """(links, first spellings, table) of a list attribute, after writing its bridge.
 
-
-def set_card_types(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct (card, type) links over all valid edits."""
-    links, _ = _links(spark, root, "types", "type_name")
+    The folder gets ``card_<dimension>`` with card and dimension ids, the whole
+    ``<dimension>`` table those ids point at, and the rows ``added_<dimension>``.
+    Cards the stored catalogue lacks get the ids that a load gives them.
+    """
+    inp = Inputs(spark, root)
+    path = out_path or work_dir(spark, f"card-{dimension}")
+    valid = _valid(inp, dedupe=False)
+    links, firsts = link_state(valid, dimension)
+    links, firsts = materialize(links, f"{path}/links"), materialize(firsts, f"{path}/spellings")
+    boot = bootstrap_tables(spark, inp)
+    table, added = dims.add_missing(boot[dimension][0] if dimension in boot else dims.empty_table(spark, dimension), firsts)
+    table = materialize(table, f"{path}/{dimension}")
+    added.write.parquet(f"{path}/added_{dimension}")
+    cards = card_key_ids(inp.catalog_cards).unionByName(
+        _new_card_ids(inp.catalog_cards, valid).select("card_key", F.col("id").alias("card_id")))
+    bridge(links, cards, table, BRIDGE_ID[dimension]).write.parquet(f"{path}/card_{dimension}")
+    return links, firsts, table
+
+
+def set_card_types(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Distinct (card, type) links over all valid edits; the bridge is written with ids."""
+    links, _, _ = _links(spark, root, "types", out_path)
     return links.select("card_key", F.col("key").alias("type_name"))
 
 
-def set_card_domains(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct (card, domain) links over all valid edits."""
-    links, _ = _links(spark, root, "domains", "domain_name")
+def set_card_domains(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Distinct (card, domain) links over all valid edits; the bridge is written with ids."""
+    links, _, _ = _links(spark, root, "domains", out_path)
     return links.select("card_key", F.col("key").alias("domain_name"))
 
 
-def set_card_artists(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct (card, artist) links; artists shown by their first spelling."""
-    links, firsts = _links(spark, root, "artists", "artist_name")
+def set_card_artists(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Distinct (card, artist) links, artists by their first spelling; the bridge is written with ids."""
+    links, firsts, _ = _links(spark, root, "artists", out_path)
     return named_links(links, firsts, "artist_name")
 
 
-def link_card_keywords(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct (card, keyword) links resolved against preset keywords."""
-    inp = Inputs(spark, root)
-    table = bootstrap_tables(spark, inp)["keywords"][0]
-    links, firsts = link_state(_valid(inp, dedupe=False), "keywords")
-    after, _ = dims.add_missing(table, firsts)
-    kid = dims.key_ids(after).join(after.select("id", F.col("name").alias("keyword_name")), "id")
-    return links.join(kid, "key").select(
-        "card_key", F.col("id").alias("keyword_id"), "keyword_name").distinct()
+def link_card_keywords(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Distinct (card, keyword) links resolved against preset keywords; bridge and added keywords are written."""
+    links, _, table = _links(spark, root, "keywords", out_path)
+    ids = dims.key_ids(table).join(table.select("id", F.col("name").alias("keyword_name")), "id")
+    return links.join(ids, "key").select("card_key", F.col("id").alias("keyword_id"), "keyword_name").distinct()

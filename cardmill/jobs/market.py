@@ -75,13 +75,18 @@ def _card_prices(inp: Inputs) -> DataFrame:
 def link_marketplace(spark: SparkSession, root: str) -> DataFrame:
     """Each stored card with its latest product and price; unmatched cards kept."""
     inp = Inputs(spark, root)
+    return link_cards(inp, inp.catalog_cards, inp.catalog_sets)
+
+
+def link_cards(inp: Inputs, cards: DataFrame, sets: DataFrame) -> DataFrame:
+    """The given cards with the latest product and price of their marketplace id."""
     products = feeds.latest_products(inp.product_pages).select(
         F.col("id_product"), F.col("name").alias("product_name"), "id_expansion")
     prices = feeds.latest_prices(inp.price_pages, ["trend", "avg", "low", "trend_foil"]).select(
         F.col("id_product").alias("_pp"), F.col("version").alias("price_version"),
         "trend", "avg", "low", "trend_foil")
-    sets = inp.catalog_sets.select(F.col("id").alias("_sid"), F.col("cardmarket_id").alias("_set_cm"))
-    c = inp.catalog_cards
+    sets = sets.select(F.col("id").alias("_sid"), F.col("cardmarket_id").alias("_set_cm"))
+    c = cards
     out = (
         c.join(products, c.cardmarket_id == products.id_product, "left")
         .join(prices, F.col("id_product") == F.col("_pp"), "left")
@@ -332,7 +337,8 @@ def match_cards_to_products(spark: SparkSession, root: str, out_path: str | None
     out = single.join(once, "id_product", "left_semi").join(used, "id_product", "left_anti").select(
         "card_id", "id_product")
     path = out_path or work_dir(spark, "proposed-patches")
-    out.select(F.lit("cards").alias("table_name"), F.lit("id").alias("pk_column"),
+    # One patch per card, so the card's id also orders and names the patches.
+    out.select(F.col("card_id").alias("patch_id"), F.lit("cards").alias("table_name"), F.lit("id").alias("pk_column"),
                F.to_json(F.struct(F.col("card_id").alias("id"), F.col("id_product").alias("cardmarket_id")))
                .alias("row_json")).write.parquet(path)
     return out

@@ -30,6 +30,13 @@ def check_unique(df: DataFrame, table: str, column: str, key_expr: Column | None
     )
 
 
+def check_required(df: DataFrame, table: str, column: str, row_key: str = "id") -> DataFrame:
+    """One row per row whose ``column`` is NULL."""
+    return df.where(F.col(column).isNull()).select(
+        F.lit(table).alias("table_name"), F.lit(f"required:{column}").alias("rule"),
+        _text(F.col(row_key)).alias("key"), F.lit(None).cast("string").alias("detail"))
+
+
 def check_foreign_key(child: DataFrame, table: str, column: str, parent: DataFrame,
                       parent_key: str = "id", row_key: str = "id") -> DataFrame:
     """One row per child row whose non-NULL ``column`` matches no parent key."""

@@ -117,8 +117,8 @@ def build_catalog(spark: SparkSession, stored: dict, state: dict) -> dict:
     return out
 
 
-def set_name_collisions(sets: DataFrame, stored_sets: DataFrame | None = None) -> int:
-    """Set names (by name key) that the load made shared by more than one set.
+def colliding_sets(sets: DataFrame, stored_sets: DataFrame | None = None) -> DataFrame:
+    """(key, n): set names (by name key) that the load made shared by more than one set.
 
     Collisions already present in ``stored_sets`` are left to the audit; only a
     key whose number of sets grew counts.
@@ -126,9 +126,14 @@ def set_name_collisions(sets: DataFrame, stored_sets: DataFrame | None = None) -
     after = check_unique(sets, "sets", "name", key_expr=name_key("name")).select(
         "key", F.col("detail").cast("long").alias("n"))
     if stored_sets is None:
-        return after.count()
+        return after
     before = stored_sets.groupBy(name_key("name").alias("key")).agg(F.count(F.lit(1)).alias("m"))
-    return after.join(before, "key", "left").where(F.coalesce("m", F.lit(0)) < F.col("n")).count()
+    return after.join(before, "key", "left").where(F.coalesce("m", F.lit(0)) < F.col("n")).select("key", "n")
+
+
+def set_name_collisions(sets: DataFrame, stored_sets: DataFrame | None = None) -> int:
+    """How many names ``colliding_sets`` finds."""
+    return colliding_sets(sets, stored_sets).count()
 
 
 class NameCollision(ValueError):
@@ -137,8 +142,14 @@ class NameCollision(ValueError):
 
 def commit_catalog(spark: SparkSession, catalog: dict, path: str,
                    stored_sets: DataFrame | None = None, **metadata) -> None:
-    """Write a catalogue folder, refusing when the load gave two sets one name."""
-    if set_name_collisions(catalog["sets"], stored_sets) > 0:
+    """Write a catalogue folder, refusing when the load gave two sets one name.
+
+    A refusal leaves the sets concerned, ids and codes included, in ``<path>-colliding-sets``.
+    """
+    shared = colliding_sets(catalog["sets"], stored_sets).select("key")
+    if shared.count() > 0:
+        named = catalog["sets"].withColumn("key", name_key("name"))
+        named.join(shared, "key", "left_semi").drop("key").write.parquet(path + "-colliding-sets")
         raise NameCollision("two sets share one name; the catalogue is not written")
     write_catalog(catalog, path, metadata_frame(spark, **metadata))
 
