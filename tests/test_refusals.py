@@ -1,0 +1,19 @@
+"""A load that would give two sets one name writes a report instead of a catalogue."""
+
+import os
+import tempfile
+
+import pytest
+
+from cardmill import schemas
+from cardmill.plans import card_load
+
+
+def test_refused_load_reports_colliding_sets(spark):
+    path = tempfile.mkdtemp(prefix="refusal-") + "/c"
+    rows = [{"id": 1, "code": "aa", "name": "Dawn"}, {"id": 2, "code": "bb", "name": "dawn "}, {"id": 3, "code": "cc", "name": "Dusk"}]
+    sets = spark.createDataFrame(rows, schemas.CATALOG["sets"])
+    with pytest.raises(card_load.NameCollision):
+        card_load.commit_catalog(spark, {"sets": sets}, path, stored_sets=sets.where("id = 1"))
+    assert not os.path.exists(path)
+    assert {r["id"] for r in spark.read.parquet(path + "-colliding-sets").collect()} == {1, 2}
