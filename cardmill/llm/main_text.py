@@ -8,6 +8,8 @@ host's winning path. A page without that path uses its own best container.
 
 Navigation, headers, footers, sidebars, notices, adverts, forms, reader comments and
 scripts are never part of the text, inside the winning container or outside.
+What looks like one of these but holds the article, such as a form around the
+whole page or a wrapper called ``has-sidebar``, is read like any other element.
 """
 
 from __future__ import annotations
@@ -41,39 +43,69 @@ BOILERPLATE_WORDS = frozenset("""ad ads adv advert adverts advertisement adverti
     navbar navigation breadcrumb breadcrumbs header masthead footer sidebar aside widget widgets notice notices alert cookie cookies consent gdpr popup modal
     overlay newsletter subscribe signup login share sharing social related recommended comment comments disqus replies pagination pager toolbar
     search complementary contentinfo""".split())
+#: Words of reader comments, which can be longer than the article.
+READER_WORDS = frozenset("comment comments disqus replies".split())
 MAIN = frozenset(("article", "main"))
+#: How much a character counts in the search for the article, by the nearest of these elements around it.
+WORTH = {"article": 4, "main": 2}
+#: The same for text in boilerplate that hardly ever holds the article: reader comments and all boilerplate elements but forms.
+DOUBTFUL = 0.05
 
 
 @dataclass
 class Node:
-    """An element; ``score`` is the running text below it, ``blocks`` whether text blocks are its direct children."""
+    """An element; ``score`` is the running text below it, ``blocks`` whether text blocks are its direct children.
+
+    ``mark`` is the innermost element around it, or itself, that looks like boilerplate, ``main`` the same for
+    <article> and <main>; ``doubtful`` tells whether any such mark hardly ever holds an article.
+    """
 
     tag: str
     path: str
-    hidden: bool
     parent: Node | None
+    mark: Node | None = None
+    main: Node | None = None
+    doubtful: bool = False
+    shown: bool = False
     score: float = 0.0
     blocks: int = 0
     children: list[Node] = field(default_factory=list)
 
 
-def _names(attributes: str) -> tuple[str, bool]:
-    """The generalised classes of an element, and whether a name marks it as boilerplate."""
-    classes, skip = "", False
+def _names(attributes: str) -> tuple[str, bool, bool]:
+    """The generalised classes of an element, whether a name marks it as boilerplate, and whether as reader comments."""
+    classes, skip, readers = "", False, False
     for kind, *values in _NAMES.findall(attributes) if "=" in attributes else ():
         value = next(filter(None, values), "")
         words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower())
         skip |= not BOILERPLATE_WORDS.isdisjoint(words)
+        readers |= not READER_WORDS.isdisjoint(words)
         if kind.lower() == "class":
             classes = "." + ".".join(sorted(set(re.sub(r"\d+", "#", value.lower()).split())))
-    return classes, skip
+    return classes, skip, readers
+
+
+def _show_article(found: list[tuple[Node, str, int]]) -> None:
+    """Show the boilerplate elements around the article: around the largest text with the same marks and <article>."""
+    sizes: dict[tuple[int, int], float] = {}
+    best, largest = None, 0.0
+    for node, _, running in found:
+        key = id(node.mark), id(node.main)
+        worth = WORTH[node.main.tag] if node.main else 1
+        sizes[key] = size = sizes.get(key, 0) + running * worth * (DOUBTFUL if node.doubtful else 1)
+        if size > largest:
+            best, largest = node, size
+    mark = best and best.mark
+    while mark:
+        mark.shown = True
+        mark = mark.parent.mark
 
 
 def read_blocks(html: str) -> tuple[Node, list[tuple[Node, str]]]:
     """The tree of elements and the visible blocks of text in page order, each with its container."""
-    root = now = Node("", "", False, None)
+    root = now = Node("", "", None)
     stack: list[Node] = [root]
-    out: list[tuple[Node, str]] = []
+    found: list[tuple[Node, str, int]] = []
     text: list[str] = []
     linked = links = 0
 
@@ -81,16 +113,8 @@ def read_blocks(html: str) -> tuple[Node, list[tuple[Node, str]]]:
         nonlocal linked
         if text:
             words = " ".join(unescape("".join(text)).split())
-            if words and not now.hidden:
-                owner = now
-                while owner.tag in TEXT_BLOCKS or owner.tag in INLINE:
-                    owner = owner.parent
-                owner.blocks += now is not owner
-                out.append((owner, words))
-                worth = max(0, len(words) - linked)
-                while owner:
-                    owner.score += worth
-                    owner = owner.parent
+            if words:
+                found.append((now, words, max(0, len(words) - linked)))
             text.clear()
         linked = 0
 
@@ -121,7 +145,7 @@ def read_blocks(html: str) -> tuple[Node, list[tuple[Node, str]]]:
                     pass
             now = stack[-1]
             continue
-        classes, skip = _names(token[4])
+        classes, skip, readers = _names(token[4])
         skip = skip and tag not in ("html", "body", *MAIN) or tag in BOILERPLATE
         if tag in INLINE:
             # Only an inline element that hides its text needs a place in the tree.
@@ -140,11 +164,29 @@ def read_blocks(html: str) -> tuple[Node, list[tuple[Node, str]]]:
                 if stack[i].tag not in INLINE:
                     break
         above = stack[-1]
-        now = Node(tag, f"{above.path}/{tag}{classes}", above.hidden or skip, above)
+        now = Node(tag, f"{above.path}/{tag}{classes}", above, above.mark, above.main, above.doubtful)
+        if skip:
+            now.mark = now
+            now.doubtful |= readers or tag in BOILERPLATE and tag != "form"
+        if tag in MAIN:
+            now.main = now
         above.children.append(now)
         stack.append(now)
     text.append(html[at:])
     end_block()
+    _show_article(found)
+    out = []
+    for node, words, running in found:
+        if node.mark and not node.mark.shown:
+            continue
+        owner = node
+        while owner.tag in TEXT_BLOCKS or owner.tag in INLINE:
+            owner = owner.parent
+        owner.blocks += node is not owner
+        out.append((owner, words))
+        while owner:
+            owner.score += running
+            owner = owner.parent
     return root, out
 
 

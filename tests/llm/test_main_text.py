@@ -15,6 +15,19 @@ def test_article_with_odd_markup():
     assert extract(html[:html.index("</article>")]) == extract(html)
 
 
+def test_wrappers_that_look_like_boilerplate_keep_the_article():
+    story = "<h1>Head</h1><p>{}</p><div class='share'>Tweet</div>".format("story " * 20)
+    text = "Head\n\n" + ("story " * 20).strip()
+    beside = "<div class='sidebar'><p>Side text</p></div><div class='related'><article><p>Another story</p></article></div>"
+    for tag in ("article", "main", "div"):
+        post = f"<{tag}>{story}</{tag}>"
+        page = SHELL.format(f"<div class='layout has-sidebar'>{post}{beside}</div>", "First! " * 90)
+        assert extract(page) == text
+        assert extract(page.replace("<nav>", "<form id='page'><nav>").replace("<form><p>Your name</p></form>", "")
+                       .replace("</body>", "</form></body>")) == text
+        assert extract(SHELL.format(post + beside, "First! " * 90)) == text
+
+
 def test_pages_agree_per_host(spark):
     post = SHELL.format('<div class="box-{}"><div class="post"><h2>T</h2><p>{}</p></div></div><div class="extra"><p>{}</p></div>', "c")
 
