@@ -35,6 +35,7 @@ INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em fon
     span strike strong sub sup time tt u var""".split())
 #: Elements that hold one block of text and no containers.
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre blockquote figcaption caption address".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that a new element of the same kind ends.
 SINGLE = frozenset("li dt dd td th tr option".split())
 BOILERPLATE = frozenset("head nav header footer aside form button select menu dialog".split())
@@ -50,12 +51,15 @@ MAIN = frozenset(("article", "main"))
 WORTH = {"article": 4, "main": 2}
 #: The same for text in boilerplate that hardly ever holds the article: reader comments and all boilerplate elements but forms.
 DOUBTFUL = 0.05
+#: Running text of so many characters beside a container is a label or a date, not a part of the article.
+FEW = 25
 
 
 @dataclass
 class Node:
     """An element; ``score`` is the running text below it, ``blocks`` whether text blocks are its direct children.
 
+    ``texts``, ``headings`` and ``articles`` count all blocks below it, the headings and those of <article> and <main>.
     ``mark`` is the innermost element around it, or itself, that looks like boilerplate, ``main`` the same for
     <article> and <main>; ``doubtful`` tells whether any such mark hardly ever holds an article.
     """
@@ -69,6 +73,9 @@ class Node:
     shown: bool = False
     score: float = 0.0
     blocks: int = 0
+    texts: int = 0
+    headings: int = 0
+    articles: int = 0
     children: list[Node] = field(default_factory=list)
 
 
@@ -179,26 +186,42 @@ def read_blocks(html: str) -> tuple[Node, list[tuple[Node, str]]]:
     for node, words, running in found:
         if node.mark and not node.mark.shown:
             continue
-        owner = node
+        owner, heading = node, False
         while owner.tag in TEXT_BLOCKS or owner.tag in INLINE:
+            heading |= owner.tag in HEADINGS
             owner = owner.parent
         owner.blocks += node is not owner
         out.append((owner, words))
         while owner:
             owner.score += running
+            owner.texts += 1
+            owner.headings += heading
+            owner.articles += node.main is not None
             owner = owner.parent
     return root, out
 
 
 def best_container(root: Node) -> Node:
-    """The innermost element that holds nearly all running text and no text blocks of its own beside it."""
-    now = root
+    """The <article> or <main> with over half of the running text, unless there is another beside it.
+
+    Without them, an element with no heading and next to no running text beside it. Of elements with
+    the same text it is the outermost, as other pages of the host can have more parts in there.
+    """
+    now = best = root
     while now.tag not in MAIN and not now.blocks:
         inner = max((c for c in now.children if c.tag not in TEXT_BLOCKS), key=lambda c: c.score, default=None)
         if inner is None or inner.score <= 0.5 * now.score:
             break
+        if now.articles:
+            whole = inner.articles == now.articles
+        else:
+            whole = inner.headings == now.headings and now.score - inner.score <= FEW
+        if not whole:
+            break
+        if now.articles or inner.texts < now.texts:
+            best = inner
         now = inner
-    return now
+    return best
 
 
 def extract(html: str | None, path: str | None = None) -> str:

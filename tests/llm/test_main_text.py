@@ -28,6 +28,27 @@ def test_wrappers_that_look_like_boilerplate_keep_the_article():
         assert extract(SHELL.format(post + beside, "First! " * 90)) == text
 
 
+def test_articles_split_over_containers_stay_whole(spark):
+    first, second = ("first " * 30).strip(), ("second " * 17).strip()
+    split = f"<section class='intro'><p>{first}</p></section><section class='more'><p>{second}</p></section>"
+    titled = f"<div class='post-title'><h1>Head</h1></div><div class='post-body'><p>{first}</p></div>"
+    pages = {
+        "split": (SHELL.format(f"<div class='post'>{split}</div>", "c"), f"{first}\n\n{second}"),
+        "titled": (SHELL.format(titled, "c"), f"Head\n\n{first}"),
+        "articles": (SHELL.format(split.replace("section", "article"), "c"), f"{first}\n\n{second}"),
+        "declared": (SHELL.format(f"<div><article><p>{first}</p></article></div><div class='x'><h2>Topics</h2><p>{second}</p></div>", "c"), first),
+    }
+    expected = {f"http://{host}.example.com/{i}": text for host, (_, text) in pages.items() for i in range(3)}
+    rows = [(url, pages[url.split("/")[2].split(".")[0]][0]) for url in expected]
+    # Most posts of this host have one part.
+    for i in range(9):
+        parts = split if i == 0 else split[:split.index("<section class='more'>")]
+        rows.append((f"http://short.example.com/{i}", SHELL.format(f"<div class='post'>{parts}</div><div>May 3</div>", "c")))
+        expected[rows[-1][0]] = f"{first}\n\n{second}" if i == 0 else first
+    got = main_texts(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert {r.url: r.text for r in got} == expected
+
+
 def test_pages_agree_per_host(spark):
     post = SHELL.format('<div class="box-{}"><div class="post"><h2>T</h2><p>{}</p></div></div><div class="extra"><p>{}</p></div>', "c")
 
