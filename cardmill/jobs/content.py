@@ -54,6 +54,20 @@ def content_cards(valid: DataFrame, state: dict) -> DataFrame:
     return cards
 
 
+def commit_content(spark: SparkSession, docs: DataFrame, state: dict, path: str) -> None:
+    """Build the catalogue of folded content documents from nothing and write it to ``path``."""
+    empty = card_load.stored_catalog(
+        spark, *[spark.createDataFrame([], s) for s in
+                 (card_load.schemas.CARDS, card_load.schemas.SETS, card_load.schemas.RARITIES)])
+    catalog = card_load.build_catalog(spark, empty, state)
+    newest = docs.orderBy(F.desc("doc_id")).select("version", "lastUpdates").first()
+    card_load.commit_catalog(
+        spark, catalog, path,
+        content_version=newest["version"] if newest else None,
+        content_last_updated_at=newest["lastUpdates"] if newest else None,
+    )
+
+
 def load_content_docs(spark: SparkSession, docs: DataFrame, out_path: str) -> tuple[DataFrame, dict]:
     """Load content documents into an empty catalogue written at ``out_path``.
 
@@ -66,16 +80,7 @@ def load_content_docs(spark: SparkSession, docs: DataFrame, out_path: str) -> tu
         .write.parquet(out_path + "-quarantine")
     valid = valid_edits(feed, dedupe=False)
     state = card_load.materialize_state(card_load.edit_state(valid), out_path + "-state")
-    empty = card_load.stored_catalog(
-        spark, *[spark.createDataFrame([], s) for s in
-                 (card_load.schemas.CARDS, card_load.schemas.SETS, card_load.schemas.RARITIES)])
-    catalog = card_load.build_catalog(spark, empty, state)
-    newest = docs.orderBy(F.desc("doc_id")).select("version", "lastUpdates").first()
-    card_load.commit_catalog(
-        spark, catalog, out_path,
-        content_version=newest["version"] if newest else None,
-        content_last_updated_at=newest["lastUpdates"] if newest else None,
-    )
+    commit_content(spark, docs, state, out_path)
     return content_cards(valid, state), read_catalog(spark, out_path)
 
 

@@ -135,8 +135,12 @@ def stream_price_guides(spark: SparkSession, root: str, work: str | None = None)
 def stream_content_folder(spark: SparkSession, source: str, work: str, max_files_per_trigger: int = 1):
     """Stream content documents; each micro-batch appends unseen documents to a
     document log and rebuilds the content catalogue from the log, so documents
-    arriving late still apply in doc_id order."""
-    from cardmill.jobs.content import CONTENT_OUTPUT, content_cards
+    arriving late still apply in doc_id order.
+
+    The catalogue is in ``catalog`` of the attempt folder that the batch's marker
+    names. While two sets share a name it is not written; the sets concerned are
+    in ``catalog-colliding-sets`` beside it, and the stream goes on."""
+    from cardmill.jobs.content import CONTENT_OUTPUT, commit_content, content_cards
 
     stream = read_stream(spark, source, schemas.CONTENT_DOCS, max_files_per_trigger)
 
@@ -158,7 +162,11 @@ def stream_content_folder(spark: SparkSession, source: str, work: str, max_files
         state = card_load.materialize_state(card_load.edit_state(valid), f"{attempt}/state")
         content_cards(valid, state).select(*CONTENT_OUTPUT) \
             .write.mode("overwrite").parquet(f"{folder}/cards")
-        _mark_complete(spark, folder)
+        try:
+            commit_content(spark, log, state, f"{attempt}/catalog")
+        except card_load.NameCollision:
+            pass
+        _mark_complete(spark, folder, attempt)
 
     _drain(stream, handle, f"{work}/checkpoint")
     return _newest(spark, f"{work}/out", "batch-")

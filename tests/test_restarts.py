@@ -5,8 +5,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cardmill.jobs import loads, market
+from cardmill import schemas
+from cardmill.jobs import content, loads, market
 from cardmill.plans import card_load
+from cardmill.sources.catalog_io import list_folders, read_catalog
 from cardmill.sources.tables import Inputs
 from cardmill.streaming import jobs as streams
 
@@ -33,6 +35,23 @@ def test_streams_read_a_file_and_a_folder_alike(spark, folders):
     assert rows(streams.stream_price_guides(spark, source)) == rows(streams.stream_price_guides(spark, parts))
 
 
+def test_a_content_stream_writes_the_catalogue_after_each_batch(spark, folders, tmp_path):
+    docs = Inputs(spark, folders[0]).content_docs
+    half = docs.approxQuantile("doc_id", [0.5], 0)[0]
+    # The newer documents land first.
+    for part in (docs.where(F.col("doc_id") > half), docs.where(F.col("doc_id") <= half)):
+        part.coalesce(1).write.parquet(str(tmp_path / "docs"), mode="append")
+    streams.stream_content_folder(spark, str(tmp_path / "docs"), str(tmp_path / "work"))
+    batches = list_folders(spark, str(tmp_path / "work/out"))
+    attempts = [spark.read.parquet(str(tmp_path / "work/out" / b / "_COMPLETE")).first()["attempt"] for b in batches]
+    first, last = (read_catalog(spark, f"{a}/catalog") for a in attempts)
+    _, expected = content.load_content_docs(spark, docs, str(tmp_path / "whole"))
+    for name in schemas.CATALOG:
+        assert rows(last[name]) == rows(expected[name]), name
+    assert rows(last["metadata"].drop("last_synced_at")) == rows(expected["metadata"].drop("last_synced_at"))
+    assert first["sets"].count() > 0 and first["card_types"].count() > 0
+
+
 def test_every_edit_inside_the_watermark_is_counted(spark, folders):
     source, _ = folders
     counted = streams.windowed_edit_counts(spark, source).agg(F.sum("edits")).first()[0]
