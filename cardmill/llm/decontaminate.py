@@ -5,11 +5,14 @@ document holds the item with at most k edits, at least one piece is there
 unchanged. All pieces are searched in one pass over a text; around each piece
 found, Myers' bit-parallel algorithm measures the edit distance.
 
-Texts are compared in lower case and with single spaces.
+Texts are compared in lower case and with single spaces. Short items have to be
+there as they are, as whole words.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterator
 
 import ahocorasick
@@ -19,8 +22,10 @@ from pyspark.sql import functions as F
 
 #: Edits allowed, as a share of an item's length.
 EDIT_SHARE = 0.05
-#: Shorter items can stand in any text by chance and are not looked for.
+#: Shorter items resemble parts of any text, so no edits are allowed in them.
 LEAST_CHARACTERS = 32
+#: Letters of scripts that put no spaces between words: Thai to Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 #: Characters of benchmark items that are searched at once; more items take further passes.
 BLOCK = 4_000_000
 
@@ -29,6 +34,12 @@ def normal(text: str) -> str:
     return " ".join(text.lower().split())
 
 
+def splits_word(text: str, at: int) -> bool:
+    """Whether the characters before and after position ``at`` belong to one word."""
+    pair = text[at - 1:at + 1] if at > 0 else ""
+    return len(pair) == 2 and all(unicodedata.category(c)[0] in "LMN" for c in pair) and not _UNSPACED.search(pair)
+
+
 def least_distance(item: str, text: str, masks: dict[str, int] | None = None) -> int:
     """The smallest edit distance between ``item`` and any substring of ``text`` (Myers)."""
     masks = masks or letter_masks(item)
@@ -64,7 +75,8 @@ class Matcher:
     """The pieces of a block of items, ready to search texts."""
 
     def __init__(self, items: list[tuple[int, str]], share: float = EDIT_SHARE):
-        self.items = [(number, text, int(len(text) * share), letter_masks(text)) for number, text in items]
+        self.items = [(number, text, int(len(text) * share) if len(text) >= LEAST_CHARACTERS else 0, letter_masks(text))
+                      for number, text in items]
         places: dict[str, list[tuple[int, int]]] = {}
         for i, (_, text, budget, _) in enumerate(self.items):
             cuts = [len(text) * j // (budget + 1) for j in range(budget + 2)]
@@ -87,6 +99,10 @@ class Matcher:
                     continue
                 tried.add((i, start))
                 _, item, budget, masks = self.items[i]
+                if len(item) < LEAST_CHARACTERS:
+                    if not splits_word(text, start) and not splits_word(text, start + len(item)):
+                        best[i] = 0
+                    continue
                 if start >= 0 and text.startswith(item, start):
                     best[i] = 0
                     continue
@@ -94,16 +110,16 @@ class Matcher:
                 edits = least_distance(item, around, masks)
                 if edits <= budget:
                     best[i] = min(edits, best.get(i, edits))
-        return sorted((self.items[i][0], edits) for i, edits in best.items())
+        return [(self.items[i][0], edits) for i, edits in sorted(best.items())]
 
 
 def item_blocks(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text",
                 most: int = BLOCK) -> Iterator[list[tuple[int, str]]]:
-    """The benchmark's items in blocks of at most ``most`` characters; null and short items are left out."""
+    """The benchmark's items in blocks of at most ``most`` characters; items without text are left out."""
     block, size = [], 0
-    for number, text in benchmark.select(F.col(id_col).cast("long"), text_col).dropna().toLocalIterator():
+    for number, text in benchmark.select(F.col(id_col).cast("long"), text_col).dropna(subset=[text_col]).toLocalIterator():
         text = normal(text)
-        if len(text) < LEAST_CHARACTERS:
+        if not text:
             continue
         if block and size + len(text) > most:
             yield block

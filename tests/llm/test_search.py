@@ -46,6 +46,16 @@ def test_leaks_within_the_budget_are_found(spark):
     assert decontaminate.find_leaks(rows, bench.limit(0)).count() == 0 == decontaminate.find_leaks(rows.limit(0), bench).count()
 
 
+def test_short_items_and_items_without_id_are_found(spark):
+    long = "which of these rivers flows through the most countries"
+    bench = spark.createDataFrame([(1, "What is 7 x 8?"), (2, "art of war"), (3, "你好吗"), (None, long), (5, " "), (None, None)],
+                                  "item_id long, text string")
+    docs = ["Q: what is  7 x 8? 56", "The Art of War.", "start of war, art of warfare", "他说你好吗然后走了", long + "?", "what is 7 x 9?", "", None]
+    docs = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    assert {tuple(r) for r in decontaminate.find_leaks(docs, bench).collect()} == {(0, 1, 0), (1, 2, 0), (3, 3, 0), (4, None, 0)}
+    assert {r.doc_id for r in decontaminate.without_leaks(docs, bench).collect()} == {2, 5, 6, 7}
+
+
 def test_top_k_is_exact(spark, monkeypatch):
     monkeypatch.setattr(threshold_search, "VECTORS", 60)
     monkeypatch.setattr(threshold_search, "QUERIES", 3)
