@@ -101,13 +101,12 @@ def get_or_add_rarity(spark: SparkSession, root: str) -> DataFrame:
 def get_or_add_set(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Stored sets plus new sets from edit riot ids; denominators filled once.
 
-    The sets table is written to ``out_path`` unless the new sets gave two sets
-    one name, in which case nothing is written.
+    The sets table is written to ``out_path``; the sets that share a name are
+    reported beside it, in ``<out_path>-shared-set-names``.
     """
-    inp = Inputs(spark, root)
-    sets = dims.apply_set_state(inp.catalog_sets, dims.set_state(_valid(inp, dedupe=False)))
-    if card_load.set_name_collisions(sets, inp.catalog_sets) == 0:
-        sets.write.parquet(out_path or work_dir(spark, "sets"))
+    inp, path = Inputs(spark, root), out_path or work_dir(spark, "sets")
+    sets = materialize(dims.apply_set_state(inp.catalog_sets, dims.set_state(_valid(inp, dedupe=False))), path)
+    card_load.sets_sharing_names(sets).write.parquet(path + "-shared-set-names")
     return sets
 
 
@@ -181,8 +180,8 @@ def catalog_as_of(spark: SparkSession, root: str, cutoff_seq: int | None = None)
     edits = inp.card_edits
     if cutoff_seq is None:
         cutoff_seq = int(edits.approxQuantile("seq", [0.5], 0.001)[0])
-    catalog = card_load.load_card_edits(spark, _stored(spark, inp), edits.where(F.col("seq") <= cutoff_seq))
-    return catalog["cards"]
+    cards, _ = _merge(spark, inp, edits.where(F.col("seq") <= cutoff_seq))
+    return cards
 
 
 def insert_card_tag(spark: SparkSession, root: str) -> DataFrame:

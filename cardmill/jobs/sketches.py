@@ -27,22 +27,24 @@ def approx_distinct_cards_per_set(spark: SparkSession, root: str, rsd: float = 0
 
 
 REPORT_SHARE = 0.0075
+#: Tags that the frequency sketch keeps counters for; the error of a count is a few links in so many.
+TRACKED_TAGS = 20_000
 
 
 def approx_top_tags(spark: SparkSession, root: str, share: float = REPORT_SHARE) -> DataFrame:
     """Tags whose share of card-tag links is at least ``share``.
 
-    Link counts come from one aggregate with map-side combining, so every task
-    holds at most one counter per tag it sees; the counts are exact, which is
-    inside any error bound, and the cut at 0.75% lies between the 0.5% and 1%
-    reporting bounds.
+    One aggregate over the distinct links counts them and feeds a frequency
+    sketch of fixed size, so no task holds a counter for every tag. The cut at
+    0.75% lies halfway between the shares that have to be reported and those
+    that may not be, far more than the sketch's error from either.
     """
     v = valid_edits(Inputs(spark, root).card_edits, dedupe=False)
     links = array_elements(v, "tags").select("card_key", name_key("element").alias("tag_key")).distinct()
-    counts = links.groupBy("tag_key").agg(F.count(F.lit(1)).alias("estimate"))
-    total = links.count()
-    return counts.where(F.col("estimate") >= F.lit(total * share)).select(
-        "tag_key", F.col("estimate").cast("long"))
+    most = int(1 / share) + 1
+    found = links.agg(F.expr(f"approx_top_k(tag_key, {most}, {TRACKED_TAGS})").alias("top"), F.count(F.lit(1)).alias("total"))
+    return (found.select("total", F.inline("top")).where(F.col("count") >= F.col("total") * share)
+            .select(F.col("item").alias("tag_key"), F.col("count").cast("long").alias("estimate")))
 
 
 def near_duplicate_descriptions(spark: SparkSession, root: str, min_similarity: float = 0.8,

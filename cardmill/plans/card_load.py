@@ -117,40 +117,19 @@ def build_catalog(spark: SparkSession, stored: dict, state: dict) -> dict:
     return out
 
 
-def colliding_sets(sets: DataFrame, stored_sets: DataFrame | None = None) -> DataFrame:
-    """(key, n): set names (by name key) that the load made shared by more than one set.
-
-    Collisions already present in ``stored_sets`` are left to the audit; only a
-    key whose number of sets grew counts.
-    """
-    after = check_unique(sets, "sets", "name", key_expr=name_key("name")).select(
-        "key", F.col("detail").cast("long").alias("n"))
-    if stored_sets is None:
-        return after
-    before = stored_sets.groupBy(name_key("name").alias("key")).agg(F.count(F.lit(1)).alias("m"))
-    return after.join(before, "key", "left").where(F.coalesce("m", F.lit(0)) < F.col("n")).select("key", "n")
-
-
-def set_name_collisions(sets: DataFrame, stored_sets: DataFrame | None = None) -> int:
-    """How many names ``colliding_sets`` finds."""
-    return colliding_sets(sets, stored_sets).count()
+def sets_sharing_names(sets: DataFrame) -> DataFrame:
+    """The sets whose name another set has too, compared by name key."""
+    shared = check_unique(sets, "sets", "name", key_expr=name_key("name")).select(F.col("key").alias("_key"))
+    return sets.join(shared, name_key("name") == F.col("_key"), "left_semi")
 
 
-class NameCollision(ValueError):
-    """Two sets would end up with one name; the catalogue is not written."""
+def commit_catalog(spark: SparkSession, catalog: dict, path: str, **metadata) -> None:
+    """Write a catalogue folder, and beside it, in ``<path>-shared-set-names``, the sets that share a name.
 
-
-def commit_catalog(spark: SparkSession, catalog: dict, path: str,
-                   stored_sets: DataFrame | None = None, **metadata) -> None:
-    """Write a catalogue folder, refusing when the load gave two sets one name.
-
-    A refusal leaves the sets concerned, ids and codes included, in ``<path>-colliding-sets``.
+    Sets are told apart by their codes, so a shared name doesn't hold up a load;
+    the report is for whoever curates the names.
     """
-    shared = colliding_sets(catalog["sets"], stored_sets).select("key")
-    if shared.count() > 0:
-        named = catalog["sets"].withColumn("key", name_key("name"))
-        named.join(shared, "key", "left_semi").drop("key").write.parquet(path + "-colliding-sets")
-        raise NameCollision("two sets share one name; the catalogue is not written")
+    sets_sharing_names(catalog["sets"]).write.parquet(path + "-shared-set-names")
     write_catalog(catalog, path, metadata_frame(spark, **metadata))
 
 
@@ -190,9 +169,5 @@ def load_card_edits(spark: SparkSession, stored: dict, edits: DataFrame,
     if not out_path:
         return build_catalog(spark, stored, edit_state(valid_edits(edits, dedupe=False)))
     state, last_seq = judge_and_fold(edits, out_path + "-state", quarantine_path)
-    catalog = build_catalog(spark, stored, state)
-    try:
-        commit_catalog(spark, catalog, out_path, stored_sets=stored["sets"], last_applied_seq=last_seq)
-    except NameCollision:
-        return catalog
+    commit_catalog(spark, build_catalog(spark, stored, state), out_path, last_applied_seq=last_seq)
     return read_catalog(spark, out_path)

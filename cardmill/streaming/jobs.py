@@ -138,8 +138,7 @@ def stream_content_folder(spark: SparkSession, source: str, work: str, max_files
     arriving late still apply in doc_id order.
 
     The catalogue is in ``catalog`` of the attempt folder that the batch's marker
-    names. While two sets share a name it is not written; the sets concerned are
-    in ``catalog-colliding-sets`` beside it, and the stream goes on."""
+    names, with a report of the sets that share a name beside it."""
     from cardmill.jobs.content import CONTENT_OUTPUT, commit_content, content_cards
 
     stream = read_stream(spark, source, schemas.CONTENT_DOCS, max_files_per_trigger)
@@ -162,10 +161,7 @@ def stream_content_folder(spark: SparkSession, source: str, work: str, max_files
         state = card_load.materialize_state(card_load.edit_state(valid), f"{attempt}/state")
         content_cards(valid, state).select(*CONTENT_OUTPUT) \
             .write.mode("overwrite").parquet(f"{folder}/cards")
-        try:
-            commit_content(spark, log, state, f"{attempt}/catalog")
-        except card_load.NameCollision:
-            pass
+        commit_content(spark, log, state, f"{attempt}/catalog")
         _mark_complete(spark, folder, attempt)
 
     _drain(stream, handle, f"{work}/checkpoint")
