@@ -5,8 +5,8 @@ document holds the item with at most k edits, at least one piece is there
 unchanged. All pieces are searched in one pass over a text; around each piece
 found, Myers' bit-parallel algorithm measures the edit distance.
 
-Texts are compared in lower case and with single spaces. Short items have to be
-there as they are, as whole words.
+Texts are compared in lower case and with single spaces. Items too short for an
+edit have to be there as they are, as whole words.
 """
 
 from __future__ import annotations
@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 
 #: Edits allowed, as a share of an item's length.
 EDIT_SHARE = 0.05
-#: Shorter items resemble parts of any text, so no edits are allowed in them.
-LEAST_CHARACTERS = 32
 #: Letters of scripts that put no spaces between words: Thai to Lao, Burmese, Khmer, Japanese and Chinese.
 _UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 #: Characters of benchmark items that are searched at once; more items take further passes.
@@ -75,7 +73,7 @@ class Matcher:
     """The pieces of a block of items, ready to search texts."""
 
     def __init__(self, items: list[tuple[int, str]], share: float = EDIT_SHARE):
-        self.items = [(number, text, int(len(text) * share) if len(text) >= LEAST_CHARACTERS else 0, letter_masks(text))
+        self.items = [(number, text, int(len(text) * share), letter_masks(text))
                       for number, text in items]
         places: dict[str, list[tuple[int, int]]] = {}
         for i, (_, text, budget, _) in enumerate(self.items):
@@ -99,7 +97,7 @@ class Matcher:
                     continue
                 tried.add((i, start))
                 _, item, budget, masks = self.items[i]
-                if len(item) < LEAST_CHARACTERS:
+                if not budget:
                     if not splits_word(text, start) and not splits_word(text, start + len(item)):
                         best[i] = 0
                     continue
@@ -145,7 +143,8 @@ def leaks_column(text: Column, items: list[tuple[int, str]]) -> Column:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, item_id, edits): every benchmark item that a document holds within the item's edit budget.
 
-    Repeated documents and items give repeated rows.
+    Repeated documents and items give repeated rows. A null or empty text holds
+    nothing, a long one is searched whole, and items without text are never found.
     """
     found = docs.select(F.col(id_col).alias("doc_id")).limit(0).selectExpr("doc_id", "0L item_id", "0 edits")
     for items in item_blocks(benchmark):

@@ -26,9 +26,10 @@ from cardmill.session import materialize, work_dir
 
 #: Elements whose content isn't markup.
 RAW = "script|style|noscript|template|textarea|iframe|svg|title|xmp|object"
+#: Every tag that begins also ends, at the latest with the page, so each character is read once.
 _TOKEN = re.compile(
-    rf"<(?:!--.*?(?:-->|\Z)|({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|[!?][^>]*>"
-    r"""|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']+|"[^"]*"|'[^']*')*)>)""", re.S | re.I)
+    rf"<(?:!--.*?(?:-->|\Z)|({RAW})\b[^>]*+(?:>.*?(?:</\1\s*>|\Z)|\Z)|[!?][^>]*+(?:>|\Z)"
+    r"""|(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)["']?[^>]*+(?:>|\Z))""", re.S | re.I)
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rt rp s samp small
@@ -53,6 +54,8 @@ WORTH = {"article": 4, "main": 2}
 DOUBTFUL = 0.05
 #: Running text of so many characters beside a container is a label or a date, not a part of the article.
 FEW = 25
+#: Elements inside each other; any that go deeper lie beside the last one, as in browsers.
+DEEPEST = 512
 
 
 @dataclass
@@ -170,6 +173,7 @@ def read_blocks(html: str) -> tuple[Node, list[tuple[Node, str]]]:
                     break
                 if stack[i].tag not in INLINE:
                     break
+        del stack[DEEPEST:]
         above = stack[-1]
         now = Node(tag, f"{above.path}/{tag}{classes}", above, above.mark, above.main, above.doubtful)
         if skip:

@@ -183,9 +183,16 @@ def encode_words(model: PieceModel, words: pa.Array) -> tuple[np.ndarray, np.nda
 
 def _words(texts: pa.Array) -> pa.ListArray:
     """Each text with its extra first space, cut before runs of spaces and line ends."""
-    cut = next(c for c in ("￿", "￾", "﷐", "\x01", "\x02") if not pc.any(pc.match_substring(texts, c)).as_py())
-    spaced = pc.binary_join_element_wise(*(pa.scalar(x, texts.type) if isinstance(x, str) else x for x in ("", texts, " ")))
-    return pc.split_pattern(pc.replace_substring_regex(spaced, "( +|\n)", cut + r"\1"), cut)
+    empty, space = (pa.scalar(x, texts.type) for x in ("", " "))
+    spaced = pc.binary_join_element_wise(empty, pc.fill_null(texts, empty), space)
+    ends = np.frombuffer(spaced.buffers()[1], np.int64)[:len(texts) + 1]
+    data = np.frombuffer(spaced.buffers()[2] or b"", np.uint8)[:ends[-1]]
+    begins, blank = data == 0x0A, data == 0x20
+    begins[1:] |= blank[1:] & ~blank[:-1]
+    begins[ends[:-1]] = True
+    first = np.flatnonzero(begins)
+    words = pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(np.append(first, ends[-1])), spaced.buffers()[2])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(first, ends), pa.int32()), words)
 
 
 def encode(model: PieceModel, texts: pa.Array) -> pa.ListArray:
@@ -223,7 +230,7 @@ def _blocks(column: pa.Array, sizes: np.ndarray, most: int):
 
 
 def encode_column(text: Column, model: PieceModel) -> Column:
-    """The piece ids of a text column."""
+    """The piece ids of a text column: null for null, only the marker's for an empty text, and all of a long one."""
 
     def of(texts: pa.Array) -> pa.Array:
         sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
@@ -233,7 +240,7 @@ def encode_column(text: Column, model: PieceModel) -> Column:
 
 
 def decode_column(ids: Column, model: PieceModel) -> Column:
-    """The texts of a column of piece ids."""
+    """The texts of a column of piece ids: null for null, empty for the marker's alone."""
 
     def of(lists: pa.Array) -> pa.Array:
         sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)

@@ -18,8 +18,7 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts per basic kind, a digest of the basic spans, and all spans."""
     base = len(secrets.BASE_RULES)
     found = secrets.find_secrets(_read(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "secrets")
-    counts = {f"n_{r.kind}": F.size(F.filter("secrets", lambda s, i=i: s["kind"] == i)).cast("long")
-              for i, r in enumerate(secrets.BASE_RULES)}
+    counts = {f"n_{r.kind}": secrets.span_count(F.col("secrets"), i) for i, r in enumerate(secrets.BASE_RULES)}
     basic = secrets.span_list(F.filter("secrets", lambda s: s["kind"] < base))
     return found.select("doc_id", *(c.alias(n) for n, c in counts.items()),
                         F.sha2(basic, 256).alias("base_sha256"), secrets.span_list(F.col("secrets")).alias("spans"))

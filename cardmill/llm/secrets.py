@@ -196,6 +196,11 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return joined.withColumn("secrets", F.array_sort(F.concat(*spans))).drop("_key", "_kinds")
 
 
+def span_count(spans: Column, kind: int) -> Column:
+    """How many spans belong to the rule in place ``kind``."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def span_list(spans: Column, rules=RULES) -> Column:
     """``kind:start:stop`` of every span, joined by commas."""
     names = F.array(*(F.lit(r.kind) for r in rules))

@@ -108,6 +108,19 @@ def links(values: DataFrame, max_bits: int = MAX_BITS, crowded: int = CROWDED) -
     return pairs.unionByName(stars).distinct()
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """One narrow row per document (doc_id, digest of the text, fp), and (fp, component, component_id) per fingerprint."""
+    spark = docs.sparkSession
+    text = F.col(text_col)
+    marked = materialize(docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("digest"),
+                                     fingerprint_column(text, shingle_words).alias("fp")), work_dir(spark, "simhash"))
+    classes = materialize(marked.groupBy("fp").agg(F.min("doc_id").alias("first")), work_dir(spark, "simhash-classes"))
+    roots = component_roots(links(classes.select("fp"), max_bits)).withColumnRenamed("node", "fp")
+    rooted = classes.join(roots, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+    named = rooted.groupBy("component").agg(F.min("first").alias("component_id"))
+    return marked, rooted.join(named, "component").select("fp", "component", "component_id")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, fp, component_id): one row per input row with the smallest id of its group.
@@ -116,13 +129,28 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     linked like any other. Rows with equal ids stay separate rows of one group.
     A null id never names a group unless all ids of the group are null.
     """
-    spark = docs.sparkSession
-    marked = materialize(docs.select(F.col(id_col).alias("doc_id"),
-                                     fingerprint_column(F.col(text_col), shingle_words).alias("fp")),
-                         work_dir(spark, "simhash"))
-    classes = materialize(marked.groupBy("fp").agg(F.min("doc_id").alias("first")), work_dir(spark, "simhash-classes"))
-    roots = component_roots(links(classes.select("fp"), max_bits)).withColumnRenamed("node", "fp")
-    rooted = classes.join(roots, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
-    named = rooted.groupBy("component").agg(F.min("first").alias("component_id"))
-    groups = rooted.join(named, "component").select("fp", "component_id")
+    marked, groups = _grouped(docs, id_col, text_col, shingle_words, max_bits)
     return marked.join(groups, "fp").select("doc_id", "fp", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                            shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with one row of each group: the one with the smallest id, null ids last.
+
+    Rows are told apart by id and text, so different texts under one id, or
+    without any, are judged each by its own group. Of rows equal in both, one stays.
+    What goes is decided on narrow rows; the texts are then filtered once.
+    """
+    marked, groups = _grouped(docs, id_col, text_col, shingle_words, max_bits)
+    row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "digest")
+    rows = materialize(marked.join(groups, "fp").groupBy("component", row.alias("row")).agg(F.count(F.lit(1)).alias("copies")),
+                       work_dir(docs.sparkSession, "simhash-rows"))
+    first = rows.groupBy("component").agg(F.min("row").alias("first"))
+    judged = materialize(rows.join(first, "component").withColumn("stays", F.col("row") == F.col("first"))
+                         .where("not stays or copies > 1").select("row.doc_id", "row.digest", "stays"),
+                         work_dir(docs.sparkSession, "simhash-judged"))
+    same = docs[id_col].eqNullSafe(judged["doc_id"]) & (F.xxhash64(docs[text_col]) == judged["digest"])
+    kept, repeated = docs.join(judged, same, "left_anti"), judged.where("stays")
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates([id_col, text_col]))

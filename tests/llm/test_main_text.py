@@ -15,6 +15,14 @@ def test_article_with_odd_markup():
     assert extract(html[:html.index("</article>")]) == extract(html)
 
 
+def test_pages_cut_off_inside_a_tag():
+    for end in ("<a href=http://example.com/" + "a" * 10_000, '<a title="' + "b" * 10_000, "<script " + "c " * 10_000, "<!" * 10_000,
+                "<a " * 100_000, "<b '" * 99_999):
+        assert extract("<p>Hello</p>" + end) == "Hello"
+    assert extract('<p>One <b title="x>two</b></p><p>three</p>') == "One two\n\nthree"
+    assert extract("<div>" * 50_000 + "<p>deep</p>") == "deep"
+
+
 def test_wrappers_that_look_like_boilerplate_keep_the_article():
     story = "<h1>Head</h1><p>{}</p><div class='share'>Tweet</div>".format("story " * 20)
     text = "Head\n\n" + ("story " * 20).strip()

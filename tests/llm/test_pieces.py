@@ -18,7 +18,7 @@ def model():
 
 
 def test_round_trip_is_exact(model):
-    texts = pa.array([*TEXTS, None, "a marker ▁ in the text", "￿ ￾"])
+    texts = pa.array([*TEXTS, None, "a marker ▁ in the text", "￿ ￾ ﷐ \x01 \x02\n\n  \n "])
     assert pieces.decode(model, pieces.encode(model, texts)).to_pylist() == texts.to_pylist()
 
 

@@ -30,6 +30,15 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert all(r.round_trip and r.tokens for r in got.values())
 
 
+def test_unrelated_texts_with_one_id_stay_and_columns_keep_their_values(spark, tmp_path):
+    rows = [(1, words(1), "xx", 5, "a", "b"), (1, words(2), "xx", 6, "c", "d"), (None, words(3), "yy", 7, "e", "f"),
+            (None, words(3) + " more", None, 8, "g", "h")]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, secrets int, _text string, _id string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    got = {(r.doc_id, r.text, r.lang, r.secrets, r["_text"], r["_id"]) for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert got >= set(rows[:2]) and got <= set(rows) and len(got) in (3, 4)
+
+
 def test_empty_tables(spark, tmp_path):
     write(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -75,3 +75,12 @@ def test_groups_with_repeated_ids_nulls_and_an_empty_table(spark):
     got = sorted(((r.doc_id, r.component_id) for r in simhash.near_duplicates(rows).collect()), key=str)
     assert got == sorted([(5, 3), (3, 3), (3, 3), (7, 7), (8, 7), (None, 3), (9, 9)], key=str)
     assert simhash.near_duplicates(rows.limit(0)).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    text = "the quick brown fox jumps over the lazy dog again and again"
+    rows = [(5, text, 1), (3, text.upper(), 2), (3, "another text under the same id", 3), (None, text, 4), (None, "a text without any id", 5),
+            (7, None, 6), (8, "", 7), (9, "given twice", 8), (9, "given twice", 8), (2, "given twice as well", 9), (2, "given twice as well", 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, digest int")
+    assert sorted(r.digest for r in simhash.without_near_duplicates(docs).collect()) == [2, 3, 5, 6, 8, 9]
+    assert simhash.without_near_duplicates(docs.limit(0)).count() == 0
