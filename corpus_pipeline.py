@@ -21,22 +21,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     network = language_id.fit(docs)
     if network is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    named = docs.withColumn("_language", language_id.language_column(F.col("text"), network))
-    return named.where(F.col("_language.lang") != language_id.UNKNOWN).drop("_language")
+    return docs.where(language_id.language_column(F.col("text"), network)["lang"] != language_id.UNKNOWN)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group; of rows with that id, one.
-
-    Documents without an id can't be told apart and are kept.
-    """
-    groups = simhash.near_duplicates(docs.where(F.col("doc_id").isNotNull()))
-    first = groups.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
-    first = materialize(first, work_dir(spark, "kept-ids"))
-    # Only texts whose id occurs more than once have to be gathered by id.
-    single = docs.join(first.where("rows = 1").select("doc_id"), "doc_id", "left_semi")
-    repeated = docs.join(first.where("rows > 1").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return single.unionByName(repeated).unionByName(docs.where(F.col("doc_id").isNull()))
+    """Keep the document with the smallest id of each group of near duplicates."""
+    return simhash.without_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,16 +36,23 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace passwords, tokens and keys in the texts by a mask; ``n_chars`` follows where it was the text's length."""
-    found = secrets.find_secrets(docs.withColumnRenamed("text", "_text"), text_col="_text")
-    masked = found.withColumn("text", secrets.masked(F.col("_text"), F.col("secrets")))
+    # The other columns travel as one, so none of them can clash with those of the search.
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text"))
+    rows = docs.select("doc_id", "text", others.alias("document"))
+    found = secrets.find_secrets(rows)
+    masked = found.select("document", (F.size("secrets") > 0).alias("hit"), secrets.masked(F.col("text"), F.col("secrets")).alias("text"))
+    changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        length = F.when(F.size("secrets") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-        masked = masked.withColumn("n_chars", length)
-    return masked.select(docs.columns)
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        changed["n_chars"] = F.when(F.col("hit"), length).otherwise(F.col("document.n_chars"))
+    return masked.select(*((changed[c] if c in changed else F.col(f"document.`{c}`")).alias(c) for c in docs.columns))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``tokens``, the piece ids of each text, and ``round_trip``: whether they decode to the text again."""
+    """Add ``tokens``, the piece ids of each text, and ``round_trip``: whether they decode to the text again.
+
+    Columns that already have these names are replaced.
+    """
     model = pieces.load_model()
     coded = docs.withColumn("tokens", pieces.encode_column(F.col("text"), model))
     return coded.withColumn("round_trip", pieces.decode_column(F.col("tokens"), model).eqNullSafe(F.col("text")))
