@@ -843,7 +843,24 @@ lab AS (SELECT node, min(comp) AS c FROM reach GROUP BY node)
 SELECT node AS artist_key, c AS component, count(*) OVER (PARTITION BY c) AS size FROM lab
 """
 
+def _differences(table: str, after: str, columns: str) -> str:
+    """Rows of ``catalog_<table>`` that the query ``after`` adds or changes, with the columns that differ."""
+    unequal = ", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in sorted(columns.split()))
+    return f"""SELECT '{table}' AS table_name, id, change, CASE WHEN change = 'changed' THEN differing ELSE [] END AS changed_columns FROM (
+  SELECT coalesce(a.id, b.id) AS id, list_filter([{unequal}], lambda x: x IS NOT NULL) AS differing,
+    CASE WHEN a.id IS NULL THEN 'added' WHEN b.id IS NULL THEN 'removed' WHEN len(differing) > 0 THEN 'changed' END AS change
+  FROM catalog_{table} a FULL JOIN ({after}) b ON a.id = b.id) WHERE change IS NOT NULL"""
+
+
+CATALOG_FOLDER_DIFF = " UNION ALL ".join((
+    _differences("cards", INGEST_CARD_EDITS, "riot_id collector_number name rarity_id set_id cardmarket_id energy might cost power img thumbnail "
+                 "description flavor_text"),
+    _differences("sets", GET_OR_ADD_SET, "code name cardmarket_id release_date card_count_denominator card_count_total"),
+    _differences("rarities", GET_OR_ADD_RARITY, "sort_order name"),
+))
+
 REFERENCE_SQL = {
+    "catalog_folder_diff": CATALOG_FOLDER_DIFF,
     "printing_clusters": PRINTING_CLUSTERS,
     "artist_collab_components": ARTIST_COLLAB_COMPONENTS,
     "resume_card_ingest": INGEST_CARD_EDITS,

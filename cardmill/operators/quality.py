@@ -66,6 +66,18 @@ def check_columns(df: DataFrame, table: str, lengths: dict, ranges: dict,
     )
 
 
+def broken_rules(df: DataFrame, table: str, required: list[str], conditions: dict[str, str], row_key: str = "id") -> DataFrame:
+    """(table_name, rule, key): required columns that are NULL and conditions that don't hold, in one pass.
+
+    ``conditions`` maps the name of a rule to SQL over the row's columns. A
+    condition that NULLs leave neither true nor false counts as held.
+    """
+    bad = [F.when(F.col(c).isNull(), F.lit(f"required:{c}")) for c in required]
+    bad += [F.when(~F.coalesce(F.expr(sql), F.lit(True)), F.lit(name)) for name, sql in conditions.items()]
+    return df.select(F.lit(table).alias("table_name"), F.explode(F.array_compact(F.array(F.lit(None).cast("string"), *bad))).alias("rule"),
+                     _text(F.col(row_key)).alias("key"))
+
+
 CARD_LENGTHS = {"riot_id": 255, "name": 255, "img": 255, "thumbnail": 255,
                 "description": 1000, "flavor_text": 1000}
 STAT_RANGE = (-128, 127)

@@ -112,6 +112,9 @@ CATALOG = {
     "card_artists": _bridge("artist_id"),
 }
 
+# Links of stored cards: each non-NULL id links the card to that row of its dimension.
+CATALOG_LINKS = _struct(("card_id", L), ("type_id", L), ("domain_id", L), ("tag_id", L), ("keyword_id", L), ("artist_id", L))
+
 # Columns each small dimension carries besides id and name.
 DIMENSION_COLUMNS = {
     "rarities": ["sort_order"],
@@ -129,6 +132,12 @@ INPUTS = {
     "catalog_cards": CARDS,
     "catalog_sets": SETS,
     "catalog_rarities": RARITIES,
+    "catalog_types": TYPES,
+    "catalog_domains": DOMAINS,
+    "catalog_tags": TAGS,
+    "catalog_keywords": KEYWORDS,
+    "catalog_artists": ARTISTS,
+    "catalog_links": CATALOG_LINKS,
     "dim_presets": DIM_PRESETS,
 }
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardmill import schemas
 
@@ -20,6 +21,18 @@ def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.INPUTS[name]).parquet(table_path(root, name))
 
 
+def stored_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Every table of the stored catalogue by its catalogue name; link tables hold the pairs of ``catalog_links``."""
+    links = read_input(spark, root, "catalog_links")
+    tables = {}
+    for name, schema in schemas.CATALOG.items():
+        if name.startswith("card_"):
+            tables[name] = links.select(*schema.names).where(F.col(schema.names[1]).isNotNull())
+        else:
+            tables[name] = read_input(spark, root, f"catalog_{name}")
+    return tables
+
+
 class Inputs:
     """Lazy accessors for every input table under one folder."""
 
