@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmill.llm import decontaminate, language_id, main_text, pieces, quality, repeats, secrets, simhash, threshold_search, toxicity
+from cardmill.llm import (decontaminate, language_id, main_text, manifest, periodic_runs, pieces, quality, repeats, secrets, simhash,
+                          threshold_search, token_counts, toxicity)
 from cardmill.llm.samples import fold
 from cardmill.sources.tables import table_path
 
@@ -86,3 +87,32 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every page and its length in code points."""
     texts = main_text.main_texts(_read(spark, folder, "pages").select("page_id", "url", "html"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_tokens(spark: SparkSession, folder: str, context: int = 512) -> DataFrame:
+    """The number of tokens of every document and whether it exceeds a model's context."""
+    counts = token_counts.count_tokens(_read(spark, folder, "documents"), token_counts.load_tokenizer())
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > context).alias("over_limit"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document the number of periodic runs, the longest one, and digests of all runs and of the text without repeats."""
+    found = docs.select("doc_id", periodic_runs.runs_column(F.col("text")).alias("found")).select("doc_id", "found.*")
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("l"), r["start"].alias("s"), r["period"].alias("p"))))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", *(r[c].cast("string") for c in ("start", "length", "period"))), F.lit("\n"))), "")
+    best = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("best"), lines.alias("lines"), "collapsed")
+    return best.select("doc_id", "n_runs", F.col("best.s").alias("start"), (-F.col("best.l")).alias("length"), F.col("best.p").alias("period"),
+                       F.floor(-1000 * F.col("best.l") / F.col("best.p")).alias("exponent_milli"),
+                       F.sha2("lines", 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+#: What a document's entry in the manifest vouches for.
+MANIFEST_COLUMNS = ["doc_id", "source", "lang", "n_chars", "text"]
+
+
+def manifest_report(docs: DataFrame, claim: Column) -> DataFrame:
+    """Every document's proof in the manifest by language, and whether ``claim`` passes as its leaf."""
+    proven = manifest.prove(docs, MANIFEST_COLUMNS, "lang", claim=claim)
+    checked = proven.withColumn("folded_root", manifest.folded(F.col("claim"), F.col("path")))
+    return checked.select("doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings(F.col("path")), 256).alias("proof_sha256"),
+                          "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
