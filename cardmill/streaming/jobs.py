@@ -132,6 +132,63 @@ def stream_price_guides(spark: SparkSession, root: str, work: str | None = None)
         "id_product", "b.version", *[f"b.{c}" for c in LATEST_STREAM_COLUMNS])
 
 
+def price_alerts(trends: DataFrame, least_move: float) -> DataFrame:
+    """(id_product, version, old_trend, trend): every move of a product's trend by ``least_move`` since its last alert.
+
+    ``trends`` has one row per product and version. A product has at most one trend
+    per snapshot, so its whole series is walked within a row.
+    """
+    move, money = F.lit(str(least_move)).cast("decimal(6,4)"), "decimal(12,2)"
+    series = trends.where("trend is not null").groupBy("id_product").agg(F.sort_array(F.collect_list(F.struct("version", "trend"))).alias("series"))
+    nothing = F.array().cast(f"array<struct<version:bigint,old_trend:{money},trend:{money}>>")
+
+    def step(seen, now):
+        old = seen["reference"]
+        moved = (now["trend"] != old) & (F.abs(now["trend"] - old) >= old * move)
+        alert = F.array(F.struct(now["version"].alias("version"), old.alias("old_trend"), now["trend"].alias("trend")))
+        return F.struct(F.when(old.isNull() | moved, now["trend"]).otherwise(old).alias("reference"),
+                        F.when(moved, F.concat(seen["alerts"], alert)).otherwise(seen["alerts"]).alias("alerts"))
+
+    start = F.struct(F.lit(None).cast(money).alias("reference"), nothing.alias("alerts"))
+    return series.select("id_product", F.inline(F.aggregate("series", start, step, lambda seen: seen["alerts"])))
+
+
+def stream_alert_folder(spark: SparkSession, source: str, work: str, least_move: float = 0.2, max_files_per_trigger: int = 1):
+    """Stream a folder of price page files into a table of price alerts; returns the newest output folder.
+
+    The state is each product's entry per version. Pages that arrive late take
+    their place in it by version, and the alerts of the products that a
+    micro-batch touches are drawn anew; those of all others are kept.
+    """
+    stream = read_stream(spark, source, schemas.PRICE_PAGES, max_files_per_trigger)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{work}/out/batch-{batch_id:012d}"
+        entries = (feeds.read_price_guide(batch).where("id_product is not null").groupBy("id_product", "version")
+                   .agg(F.max(F.struct("page_id", "position", "trend")).alias("b")))
+        touched = entries.select("id_product").distinct()
+        prev, kept = _newest(spark, f"{work}/out", "batch-", before=folder), None
+        if prev:
+            entries = spark.read.parquet(f"{prev}/entries").unionByName(entries).groupBy("id_product", "version").agg(F.max("b").alias("b"))
+            kept = spark.read.parquet(f"{prev}/alerts").join(touched, "id_product", "left_anti")
+        entries.write.mode("overwrite").parquet(f"{folder}/entries")
+        changed = spark.read.parquet(f"{folder}/entries").join(touched, "id_product", "left_semi")
+        alerts = price_alerts(changed.select("id_product", "version", "b.trend"), least_move)
+        (alerts.unionByName(kept) if kept is not None else alerts).write.mode("overwrite").parquet(f"{folder}/alerts")
+        _mark_complete(spark, folder)
+
+    _drain(stream, handle, f"{work}/checkpoint")
+    return _newest(spark, f"{work}/out", "batch-")
+
+
+def stream_price_alerts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Products whose trend moved by a fifth since they were last reported, kept up to date as price pages stream in."""
+    folder = stream_alert_folder(spark, table_path(root, "price_pages"), work or work_dir(spark, "price-alerts"))
+    if folder is None:
+        return spark.createDataFrame([], "id_product bigint, version bigint, old_trend decimal(12,2), trend decimal(12,2)")
+    return spark.read.parquet(f"{folder}/alerts")
+
+
 def stream_content_folder(spark: SparkSession, source: str, work: str, max_files_per_trigger: int = 1):
     """Stream content documents; each micro-batch appends unseen documents to a
     document log and rebuilds the content catalogue from the log, so documents
