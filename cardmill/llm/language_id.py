@@ -27,8 +27,9 @@ WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 12
 OVERLAP = max(WIDTHS) - 1
-#: Most labelled texts that training uses; one window of each.
+#: Most labelled texts that training uses.
 TRAINING_TEXTS = 6000
+#: Passes over the texts. Each takes another window of a text, from its start to its end.
 EPOCHS = 12
 BATCH = 64
 RATE = 0.01
@@ -79,7 +80,7 @@ def train(texts: list[str], labels: list[str], seed: int = 7) -> ByteNetwork:
     """Fit the network; the same rows in the same order give the same network."""
     rng = np.random.default_rng(seed)
     languages = sorted(set(labels))
-    x = np.stack([windows(t.lower().encode())[0] for t in texts])
+    flat = [np.frombuffer(t.lower().encode().ljust(WINDOW, b"\0"), np.uint8) for t in texts]
     y = np.searchsorted(languages, labels)
     n = FILTERS * len(WIDTHS)
     used = np.repeat([[w > k for w in WIDTHS] for k in range(4)], FILTERS, axis=1)[:, None, :]
@@ -88,7 +89,9 @@ def train(texts: list[str], labels: list[str], seed: int = 7) -> ByteNetwork:
     parts = [net.tables, net.bias, net.dense, net.dense_bias]
     sums = [np.full_like(p, 1e-6) for p in parts]
     columns = np.arange(n)
-    for _ in range(EPOCHS):
+    for epoch in range(EPOCHS):
+        places = [(len(f) - WINDOW) * epoch // (EPOCHS - 1) for f in flat]
+        x = np.stack([f[a:a + WINDOW] for f, a in zip(flat, places, strict=True)])
         order = rng.permutation(len(x))
         for at in range(0, len(order), BATCH):
             pick = order[at:at + BATCH]
@@ -114,12 +117,14 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
         most: int = TRAINING_TEXTS) -> ByteNetwork | None:
     """Train on a bounded sample of rows with a language and a text; None if there is no such row.
 
-    Each sampled text gives one window, from a place that depends on its id.
+    A text longer than all the windows that training takes of it is sent as that
+    many pieces, evenly spread from its start to its end.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    place = F.pmod(F.xxhash64(id_col), F.greatest(F.lit(1), F.length(text_col) - WINDOW)).cast("int") + 1
-    got = bounded_sample(rows, id_col, most).select(
-        F.substring(F.col(text_col), place, F.lit(WINDOW)).alias("text"), F.col(lang_col).alias("lang")).toPandas()
+    text, spare = F.col(text_col), F.length(text_col).cast("long") - WINDOW
+    pieces = [F.substring(text, F.floor(spare * i / (EPOCHS - 1)).cast("int") + 1, F.lit(WINDOW)) for i in range(EPOCHS)]
+    seen = F.when(F.length(text) <= EPOCHS * WINDOW, text).otherwise(F.concat(*pieces))
+    got = bounded_sample(rows, id_col, most).select(seen.alias("text"), F.col(lang_col).alias("lang")).toPandas()
     if got.empty:
         return None
     got = got.sort_values(["text", "lang"])

@@ -13,7 +13,10 @@ with the same anchor form a stretch.
    suffix array of the shard shows which windows start twice.
 
 An anchor with more than ``CROWDED`` different stretches would fill a shard
-alone. Its windows are counted by their own hashes instead, spread over all tasks.
+alone. Its stretches are cut where their windows start at multiples of a width
+before the anchor. All windows of such a cut share a longer string around the
+anchor, which becomes their new anchor, and the steps above start again. At the
+last width that string is the window itself, so nothing is crowded any more.
 """
 
 from __future__ import annotations
@@ -33,6 +36,10 @@ from cardmill.session import materialize, work_dir
 LENGTH = 400
 GRAM = 200
 CROWDED = 2000
+#: Windows in one cut of a stretch of a crowded anchor, from round to round.
+WIDTHS = (25, 5, 1)
+#: A key held by more than one in this many rows is joined by broadcast; there are fewer such keys than this.
+HEAVY = 1000
 #: Bytes of text in one suffix array.
 SHARD = 1 << 20
 #: Windows of a text that are anchored at once.
@@ -60,6 +67,11 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _anchor_order(grams: np.ndarray) -> np.ndarray:
+    """Values whose minimum names the anchor: by hash, then by place, which the last 24 bits hold."""
+    return grams & np.uint64(-(1 << 24) % (1 << 64)) | np.arange(len(grams), dtype=np.uint64)
+
+
 def stretches(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(first, last, anchor, body): the windows of each stretch and hashes of its anchor and its whole text."""
     data, out = np.frombuffer(text, np.uint8), []
@@ -67,8 +79,7 @@ def stretches(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray
         part = data[at:at + PIECE + length - 1]
         gram = min(GRAM, length // 2)
         grams = _window_hashes(part, gram)
-        places = np.arange(len(grams), dtype=np.uint64)
-        anchor = _least(grams & np.uint64(-(1 << 24) % (1 << 64)) | places, length - gram + 1) & np.uint64((1 << 24) - 1)
+        anchor = _least(_anchor_order(grams), length - gram + 1) & np.uint64((1 << 24) - 1)
         first = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
         last = np.r_[first[1:], len(anchor)] - 1
         out.append((first + at, last + at, grams[anchor[first]].view(np.int64)))
@@ -79,9 +90,25 @@ def stretches(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray
     return first, last, anchor, body.view(np.int64)
 
 
-def _stretches_column(text: Column, length: int) -> Column:
+def cuts(part: bytes, length: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The same for a stretch of a crowded anchor, cut into groups of at most ``width`` windows.
+
+    Equal windows start equally far before their anchor, so they come into cuts with the same new anchor.
+    """
+    grams = _window_hashes(np.frombuffer(part, np.uint8), min(GRAM, length // 2))
+    place, windows, out = int(_anchor_order(grams).argmin()), len(part) - length + 1, []
+    for cell in range((place - windows + 1) // width, place // width + 1):
+        low, high = place - (cell + 1) * width + 1, place - cell * width
+        first, last = max(low, 0), min(high, windows - 1)
+        out.append((first, last, xxhash.xxh3_64_intdigest(part[high:low + length], cell), xxhash.xxh3_64_intdigest(part[first:last + length])))
+    return tuple(np.array(x, np.uint64).view(np.int64) for x in zip(*out, strict=True))
+
+
+def _stretches_column(text: Column, length: int, width: int | None = None) -> Column:
+    """The stretches of texts or, with a width, the cuts of stretches."""
+
     def of(texts: pa.Array) -> pa.Array:
-        found = [stretches(t.as_py() or b"", length) for t in texts]
+        found = [stretches(t.as_py() or b"", length) if width is None else cuts(t.as_py(), length, width) for t in texts]
         ends = np.cumsum([0] + [len(f[0]) for f in found])
         columns = [pa.array(np.concatenate([f[i] for f in found] or [np.zeros(0, np.int64)]), pa.int64()) for i in range(4)]
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, ["first", "last", "anchor", "body"]))
@@ -121,48 +148,59 @@ def _shard_repeats(length: int):
     return of
 
 
-def _windows_column(part: Column, length: int) -> Column:
-    def of(parts: pa.Array) -> pa.Array:
-        found = [_window_hashes(np.frombuffer(p.as_py(), np.uint8), length).view(np.int64) for p in parts]
-        return pa.array(found, pa.list_(pa.int64()))
+def _matched(rows: DataFrame, keys: DataFrame, on: list[str], uses: str) -> DataFrame:
+    """Inner join with ``keys``, which has one row per key and tells in ``uses`` how many of ``rows`` hold it.
 
-    return F.arrow_udf(of, "array<bigint>").asNondeterministic()(part)
+    Rows of heavy keys stay where they are, so that no task gets them all.
+    """
+    least = rows.count() / HEAVY
+    heavy = F.broadcast(keys.where(F.col(uses) > least))
+    return rows.join(heavy, on).unionByName(rows.join(heavy, on, "left_anti").join(keys.where(F.col(uses) <= least), on))
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH, crowded: int = CROWDED) -> DataFrame:
-    """(id, digest, start, stop): bytes covered by repeated strings; spans may touch and overlap.
+def _compared(texts: DataFrame, length: int, crowded: int, width: int | None) -> tuple[DataFrame, DataFrame]:
+    """(spans, crowded stretches) of one round over ``texts``: (id, digest, at, text), where ``at`` is the text's place in its document."""
+    spark = texts.sparkSession
+    found = F.inline(_stretches_column(F.col("text"), length, width))
+    everything = materialize(texts.select("id", "digest", "at", found), work_dir(spark, "stretches"))
+    often = materialize(everything.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), work_dir(spark, "anchors"))
+    shared = materialize(_matched(everything, often, ["anchor"], "n").drop("n"), work_dir(spark, "shared-stretches"))
+    place = F.struct("id", "digest", "at", "first", "last")
+    bodies = materialize(shared.groupBy("anchor", "body").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("place")), work_dir(spark, "bodies"))
 
-    ``docs`` has ``id``, ``digest`` (a hash of the text) and ``text`` (binary).
-    """
-    spark = docs.sparkSession
-    everything = materialize(docs.select("id", "digest", F.inline(_stretches_column(F.col("text"), length))), work_dir(spark, "stretches"))
-    often = everything.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    shared = materialize(everything.join(often, "anchor"), work_dir(spark, "shared-stretches"))
-    place = F.struct("id", "digest", "first", "last")
-    bodies = materialize(shared.groupBy("anchor", "body").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("at")), work_dir(spark, "bodies"))
-
-    copied = shared.join(bodies.where("copies > 1").select("anchor", "body"), ["anchor", "body"]).select(
-        "id", "digest", F.col("first").alias("start"), (F.col("last") + length).alias("stop"))
+    copied = _matched(shared, bodies.where("copies > 1").select("anchor", "body", "copies"), ["anchor", "body"], "copies").select(
+        "id", "digest", (F.col("at") + F.col("first")).alias("start"), (F.col("at") + F.col("last") + length).alias("stop"))
 
     kinds = bodies.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.min("copies").alias("least")).where("kinds > 1 and least = 1")
-    asked = bodies.join(kinds, "anchor").select("anchor", "kinds", "at.*")
-    texts = docs.select(F.col("id").alias("_id"), F.col("digest").alias("_digest"), "text")
-    same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest"))
+    kinds = materialize(kinds.drop("least"), work_dir(spark, "kinds"))
+    asked = _matched(bodies, kinds, ["anchor"], "kinds").select("anchor", "kinds", "place.*")
+    sources = texts.select(F.col("id").alias("_id"), F.col("digest").alias("_digest"), F.col("at").alias("_at"), "text")
+    same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest")) & (F.col("at") == F.col("_at"))
     part = F.substring("text", (F.col("first") + 1).cast("int"), (F.col("last") - F.col("first") + length).cast("int"))
     # Rows that repeat both id and text come more than once here. Their stretches have copies anyway.
-    parts = materialize(asked.join(texts, same).select("anchor", "kinds", "id", "digest", "first", part.alias("part")), work_dir(spark, "parts"))
+    parts = materialize(asked.join(sources, same).select("anchor", "kinds", "id", "digest", (F.col("at") + F.col("first")).alias("first"), part.alias("part")),
+                        work_dir(spark, "parts"))
 
     few = parts.where(F.col("kinds") <= crowded).repartition("anchor").sortWithinPartitions("anchor")
-    kind = docs.schema["id"].dataType.simpleString()
+    kind = texts.schema["id"].dataType.simpleString()
     sorted_out = few.select("anchor", "id", "digest", "first", "part").mapInArrow(
         _shard_repeats(length), f"id {kind}, digest bigint, start bigint, stop bigint")
+    many = parts.where(F.col("kinds") > crowded).select("id", "digest", F.col("first").alias("at"), F.col("part").alias("text"))
+    return copied.unionByName(sorted_out), many
 
-    windows = parts.where(F.col("kinds") > crowded).select(
-        "id", "digest", "first", F.posexplode(_windows_column(F.col("part"), length)).alias("offset", "window"))
-    twice = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
-    start = F.col("first") + F.col("offset")
-    counted = windows.join(twice, "window").select("id", "digest", start.alias("start"), (start + length).alias("stop"))
-    return copied.unionByName(sorted_out).unionByName(counted)
+
+def repeated_spans(docs: DataFrame, length: int = LENGTH, crowded: int = CROWDED) -> DataFrame:
+    """(id, digest, start, stop): bytes covered by repeated strings; spans may touch and overlap.
+
+    ``docs`` has ``id``, ``digest`` (a hash of the text) and ``text`` (binary).
+    """
+    spans, many = _compared(docs.withColumn("at", F.lit(0).cast("long")), length, crowded, None)
+    for width in WIDTHS:
+        if many.isEmpty():
+            break
+        more, many = _compared(many, length, crowded, width)
+        spans = spans.unionByName(more)
+    return spans
 
 
 def _cut(text: bytes, starts: np.ndarray, stops: np.ndarray) -> tuple[bytes, int, int]:

@@ -9,7 +9,9 @@ the two apart, which a sum of single weights can't express.
 The model is trained in numpy on a bounded sample of labelled texts. A slot has
 a weight only if at least ``LEAST_TEXTS`` of them use it and its share of toxic
 texts differs from the overall share by ``LEAST_DEVIATIONS`` standard
-deviations; thousands of chance words would otherwise drown the few that matter.
+deviations, or if it changes how toxic the texts of such a slot are: a word that
+is neutral by itself can make another one an insult. Thousands of chance words
+would otherwise drown the few that matter.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ STEM = 4
 FACTORS = 4
 LEAST_TEXTS = 4
 LEAST_DEVIATIONS = 4.0
+#: Least likelihood ratio statistic of a partner; chance exceeds it once in 20 million pairs.
+LEAST_EVIDENCE = 30.0
 #: Most labelled texts that training uses.
 TRAINING_TEXTS = 12000
 EPOCHS = 10
@@ -88,6 +92,25 @@ def _outputs(bias, weights, flat, owner, n) -> tuple[np.ndarray, np.ndarray]:
     return bias + sums[:, 0] + 0.5 * (sums[:, 1:] ** 2 - squares).sum(1), sums[:, 1:]
 
 
+def _partners(lists: list[np.ndarray], labels: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """Slots beside which the texts of a slot in ``used`` are toxic clearly more or less often than otherwise."""
+    flat = np.concatenate([*lists, np.zeros(0, np.int32)])
+    by = np.argsort(flat, kind="stable")
+    owner = np.repeat(np.arange(len(lists)), [len(x) for x in lists])[by]
+    low, high = (np.searchsorted(flat[by], used, side) for side in ("left", "right"))
+    found = [np.zeros(0, np.int64)]
+    for a, b in zip(low, high, strict=True):
+        texts = owner[a:b]
+        beside, toxic = np.concatenate([lists[i] for i in texts]), np.repeat(labels[texts], [len(lists[i]) for i in texts])
+        slots, place, count = np.unique(beside, return_inverse=True, return_counts=True)
+        hits = np.bincount(place, toxic)
+        share = (labels[texts].sum() + 0.5) / (len(texts) + 1)
+        clean = count - hits
+        evidence = 2 * (hits * np.log(np.maximum(hits, 1) / (count * share)) + clean * np.log(np.maximum(clean, 1) / (count * (1 - share))))
+        found.append(slots[(count >= LEAST_TEXTS) & (evidence >= LEAST_EVIDENCE)])
+    return np.unique(np.concatenate(found))
+
+
 def train(lists: list[np.ndarray], labels: np.ndarray, seed: int = 3) -> FactorizationMachine:
     """Fit by AdaGrad on the logistic loss."""
     rng = np.random.default_rng(seed)
@@ -97,6 +120,7 @@ def train(lists: list[np.ndarray], labels: np.ndarray, seed: int = 3) -> Factori
     toxic = np.bincount(flat, np.repeat(labels, [len(x) for x in lists]), SLOTS)
     odd = np.abs(toxic - count * rate) >= LEAST_DEVIATIONS * np.sqrt(count * rate * (1 - rate))
     used = np.flatnonzero((count >= LEAST_TEXTS) & odd)
+    used = np.union1d(used, _partners(lists, labels, used))
     rows = np.zeros(SLOTS, np.int32)
     rows[used] = np.arange(1, len(used) + 1)
     lists = [r[r > 0] for r in (rows[x] for x in lists)]

@@ -72,6 +72,28 @@ def test_terms_weigh_more_together():
     assert both > 0.9 and max(first, second) < 0.1
 
 
+def test_a_neutral_term_can_turn_another_toxic():
+    """Made-up texts: "omega" is as common in toxic texts as in others, but only beside it "alpha" is toxic."""
+    rng = np.random.default_rng(4)
+    texts, labels = [], []
+    for _ in range(6000):
+        alpha, omega, zeta = (rng.random(3) < (0.3, 0.4, 0.3)).tolist()
+        zeta = zeta and not omega
+        texts.append(" ".join(["alpha"] * alpha + ["omega"] * omega + ["zeta"] * zeta + [f"w{rng.integers(50)}" for _ in range(4)]))
+        labels.append(int(alpha and omega or zeta))
+    model = toxicity.train([toxicity.terms(t) for t in texts], np.array(labels))
+    both, insult, neutral, plain = model.scores([toxicity.terms(t) for t in ("alpha omega", "alpha", "omega", "zeta")])
+    assert min(both, plain) > 0.9 and max(insult, neutral) < 0.15
+
+
+@pytest.mark.parametrize("share", [0.2, 0.6, 0.9])
+def test_share_of_good_texts_is_estimated_without_bad_examples(share):
+    rng = np.random.default_rng(6)
+    good, bad = (rng.normal(m, 1, (4000, quality.N_FEATURES)) for m in (0.4, -0.4))
+    mixed = rng.permutation(np.concatenate((good[2000:2000 + int(2000 * share)], bad[:2000 - int(2000 * share)])))
+    assert abs(quality.class_prior(good[:2000], mixed) - share) < 0.06
+
+
 def test_good_texts_are_told_apart_without_bad_examples():
     rng = np.random.default_rng(5)
     good, bad = (rng.normal(m, 1, (3000, quality.N_FEATURES)) for m in (0.5, -0.5))

@@ -21,8 +21,9 @@ def plain(texts, length):
     return out
 
 
-@pytest.mark.parametrize("crowded", [2000, 1])
-def test_repeats_match_the_plain_version(spark, crowded):
+@pytest.mark.parametrize(("crowded", "heavy"), [(2000, 1000), (1, 1000), (1, 20)])
+def test_repeats_match_the_plain_version(spark, monkeypatch, crowded, heavy):
+    monkeypatch.setattr(repeats, "HEAVY", heavy)
     rng = random.Random(1)
 
     def words(n):
