@@ -42,6 +42,8 @@ WIDTHS = (25, 5, 1)
 HEAVY = 1000
 #: Bytes of text in one suffix array.
 SHARD = 1 << 20
+#: Bytes of text whose suffixes one task sorts, shard by shard, once all cores are busy.
+TASK = 32 << 20
 #: Windows of a text that are anchored at once.
 PIECE = 1 << 22
 _ODD = 0x9E3779B97F4A7C15
@@ -181,7 +183,10 @@ def _compared(texts: DataFrame, length: int, crowded: int, width: int | None) ->
     parts = materialize(asked.join(sources, same).select("anchor", "kinds", "id", "digest", (F.col("at") + F.col("first")).alias("first"), part.alias("part")),
                         work_dir(spark, "parts"))
 
-    few = parts.where(F.col("kinds") <= crowded).repartition("anchor").sortWithinPartitions("anchor")
+    few = parts.where(F.col("kinds") <= crowded)
+    # A fixed number of tasks: sorting suffixes takes long for few bytes, so small partitions mustn't be merged.
+    size = few.agg(F.sum(F.octet_length("part"))).first()[0] or 0
+    few = few.repartition(2 * spark.sparkContext.defaultParallelism + size // TASK, "anchor").sortWithinPartitions("anchor")
     kind = texts.schema["id"].dataType.simpleString()
     sorted_out = few.select("anchor", "id", "digest", "first", "part").mapInArrow(
         _shard_repeats(length), f"id {kind}, digest bigint, start bigint, stop bigint")
