@@ -1,4 +1,4 @@
-"""Work on a catalogue before it is published: repair, review of changes, checks of a written folder."""
+"""Work on a catalogue before it is published: repair, merging, review of changes, checks of a written folder."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cardmill import schemas
 from cardmill.jobs import catalog as loads
-from cardmill.operators import quality, repair
+from cardmill.jobs import content
+from cardmill.operators import quality, repair, union
 from cardmill.operators.compare import changed_rows
 from cardmill.session import materialize, work_dir
 from cardmill.sources.catalog_io import metadata_frame, read_catalog, write_catalog
@@ -32,6 +33,20 @@ def repair_catalog(spark: SparkSession, root: str, out_path: str | None = None)
     return read_catalog(spark, path)["cards"]
 
 
+def merge_catalogs(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Merge the catalogue of the content documents into the stored one, write the result and return its cards.
+
+    Beside the folder lie the catalogue that the documents gave (``-other``) and
+    ``-work/ids``, which says what each of its ids became.
+    """
+    inp, path = Inputs(spark, root), out_path or work_dir(spark, "merged-catalog")
+    _, other = content.load_content_docs(spark, inp.content_docs, f"{path}-other")
+    source = other["metadata"].first()
+    merged = union.merge_catalogs(stored_tables(spark, root), other, f"{path}-work")
+    write_catalog(merged.tables, path, metadata_frame(spark, source["content_version"], source["content_last_updated_at"]))
+    return read_catalog(spark, path)["cards"]
+
+
 def compare_folders(spark: SparkSession, old_path: str, new_path: str, out_path: str | None = None) -> DataFrame:
     """(table_name, id, linked_id, change, changed_columns): how two written catalogue folders differ.
 

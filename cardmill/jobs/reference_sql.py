@@ -859,7 +859,31 @@ CATALOG_FOLDER_DIFF = " UNION ALL ".join((
     _differences("rarities", GET_OR_ADD_RARITY, "sort_order name"),
 ))
 
+def _ids_by_key(table: str, key: str, theirs: str) -> str:
+    """Ids of ``catalog_<table>`` by key, with new ones for the keys that only the column ``theirs`` of ``other`` has."""
+    return f"""known_{table} AS (SELECT lower(rtrim({key})) AS k, min(id) AS id FROM catalog_{table} GROUP BY 1),
+{table} AS (SELECT * FROM known_{table} UNION ALL
+  SELECT k, (SELECT coalesce(max(id), 0) FROM catalog_{table}) + row_number() OVER (ORDER BY k)
+  FROM (SELECT DISTINCT {theirs} AS k FROM other) o WHERE NOT EXISTS (FROM known_{table} t WHERE t.k = o.k))"""
+
+
+MERGE_CATALOGS = f"""
+WITH other AS (SELECT *, lower(rtrim(riot_id)) AS card_key, rtrim(set_code) AS set_key FROM ({INGEST_CONTENT_DOCS})),
+{_ids_by_key("cards", "riot_id", "card_key")},
+{_ids_by_key("sets", "code", "set_key")},
+{_ids_by_key("rarities", "name", "rarity")},
+moved AS (
+  SELECT c.id, o.*, r.id AS rarity_id, s.id AS set_id
+  FROM other o JOIN cards c ON c.k = o.card_key JOIN rarities r ON r.k = o.rarity JOIN sets s ON s.k = o.set_key)
+SELECT coalesce(n.id, c.id) AS id, coalesce(n.riot_id, c.riot_id), coalesce(n.collector_number, c.collector_number), coalesce(n.name, c.name),
+  coalesce(n.rarity_id, c.rarity_id), coalesce(n.set_id, c.set_id), c.cardmarket_id, coalesce(n.energy, c.energy), coalesce(n.might, c.might),
+  coalesce(n.cost, c.cost), coalesce(n.power, c.power), coalesce(n.img, c.img), coalesce(n.thumbnail, c.thumbnail),
+  coalesce(n.description, c.description), coalesce(n.flavor_text, c.flavor_text)
+FROM catalog_cards c FULL JOIN moved n ON n.id = c.id
+"""
+
 REFERENCE_SQL = {
+    "merge_catalogs": MERGE_CATALOGS,
     "catalog_folder_diff": CATALOG_FOLDER_DIFF,
     "printing_clusters": PRINTING_CLUSTERS,
     "artist_collab_components": ARTIST_COLLAB_COMPONENTS,

@@ -4,11 +4,14 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardmill import schemas
 from cardmill.jobs import feed_files, publishing
 from cardmill.operators.compare import changed_rows
+from cardmill.operators.collections import collection_value_history
 from cardmill.operators.repair import repair_catalog
+from cardmill.operators.union import merge_catalogs
 from cardmill.sources.catalog_io import IncompleteCatalog, metadata_frame, write_catalog
 
 
@@ -57,6 +60,44 @@ def test_repair_merges_cards_moves_links_and_is_done_after_one_run(spark, tmp_pa
     assert again.merged.isEmpty() and again.cards_set_aside.isEmpty() and again.links_set_aside.isEmpty()
 
 
+def test_merging_moves_ids_and_is_done_after_one_run(spark, tmp_path):
+    theirs = {
+        "cards": [{"id": 1, "riot_id": "a-9", "name": "new", "rarity_id": 2, "set_id": 5, "cardmarket_id": 8},
+                  {"id": 2, "riot_id": "A-1", "name": "better", "rarity_id": 1, "set_id": 6, "img": "i"},
+                  {"id": 3, "riot_id": None, "name": "keyless", "rarity_id": 1, "set_id": 6}],
+        "sets": [{"id": 4, "code": "0", "name": "unused"}, {"id": 5, "code": "b", "name": "B"}, {"id": 6, "code": "A ", "name": "other A"}],
+        "rarities": [{"id": 1, "name": "rare", "sort_order": 3}, {"id": 2, "name": "COMMON"}],
+        "tags": [{"id": 1, "name": "u"}, {"id": 2, "name": "T"}],
+        "card_tags": [{"card_id": c, "tag_id": t} for c, t in [(1, 1), (1, 2), (2, 2), (3, 1)]]}
+    stored = _tables(spark)
+    other = {n: spark.createDataFrame(theirs.get(n, []), s) for n, s in schemas.CATALOG.items()}
+    found = merge_catalogs(stored, other, f"{tmp_path}/1")
+    cards = {r.id: r for r in found.tables["cards"].collect()}
+    assert sorted(cards) == [1, 2, 3, 4, 5, 6, 7]
+    assert (cards[1].riot_id, cards[1].name, cards[1].rarity_id, cards[1].set_id, cards[1].energy, cards[1].cardmarket_id, cards[1].img) == (
+        "A-1", "better", 2, 1, 2, 5, "i")
+    assert (cards[7].name, cards[7].rarity_id, cards[7].set_id, cards[7].cardmarket_id) == ("new", 1, 2, None)
+    assert {(r.id, r.code, r.name) for r in found.tables["sets"].collect()} == {(1, "a", "A"), (2, "b", "B"), (3, "0", "unused")}
+    assert {(r.id, r.name, r.sort_order) for r in found.tables["rarities"].collect()} == {(1, "common", None), (2, "rare", 3)}
+    links = {tuple(r) for r in stored["card_tags"].collect()}
+    assert sorted(tuple(r) for r in found.tables["card_tags"].collect()) == sorted(links | {(7, 1), (7, 2)})
+    assert {(r.other_id, r.id) for r in found.ids.where("table_name = 'cards'").collect()} == {(1, 7), (2, 1)}
+    again = merge_catalogs(found.tables, other, f"{tmp_path}/2")
+    for name in schemas.CATALOG:
+        assert sorted(again.tables[name].collect(), key=str) == sorted(found.tables[name].collect(), key=str)
+
+
+def test_value_of_collections_follows_the_last_known_price(spark):
+    copies = spark.createDataFrame([(1, 10), (1, 10), (1, 11), (2, 12)], "collector_id long, card_id long")
+    cards = spark.createDataFrame([(10, 100), (11, 101), (12, None)], "id long, cardmarket_id long")
+    prices = spark.createDataFrame([(1, 100, "1.50"), (2, 100, None), (3, 100, "1.00"), (2, 101, "4.00"), (3, None, "9.00")],
+                                   "version long, id_product long, trend string").withColumn("trend", F.col("trend").cast("decimal(12,2)"))
+    versions = spark.createDataFrame([(v,) for v in (1, 2, 2, 3, 4)], "version long")
+    got = {(r.collector_id, r.version): (float(r.value), r.unpriced) for r in collection_value_history(copies, cards, prices, versions).collect()}
+    assert got == {(1, 1): (3, 1), (1, 2): (7, 0), (1, 3): (6, 0), (1, 4): (6, 0), **{(2, v): (0, 1) for v in (1, 2, 3, 4)}}
+    assert collection_value_history(copies, cards, prices.limit(0), versions.limit(0)).isEmpty()
+
+
 def test_folders_are_checked_and_compared(spark, tmp_path):
     tables, rules = _tables(spark), [("row:energy", "cards", "energy > 2"), ("row:tag", "tags", "name = 't'")]
     write_catalog(tables, f"{tmp_path}/a", metadata_frame(spark, "1", "2026-01-01"))
