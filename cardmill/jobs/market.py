@@ -260,10 +260,10 @@ def price_at_edit_time(spark: SparkSession, root: str) -> DataFrame:
     """For each valid edit of a stored card, the price in force at its edit time.
 
     As-of join: each product's snapshots become validity intervals carrying the
-    highest version seen so far, and edits join their product's intervals on
-    the product id with a range condition. Intervals per product are bounded by
-    the number of snapshots; a product with very many edits is split by AQE's
-    skew join.
+    highest version seen so far, listed under every day they touch. Edits join on
+    product and day, so each meets only the one or two intervals of its day, and
+    the edits of a much edited card are spread over their days. Edits after the
+    last snapshot look at its day.
     """
     inp = Inputs(spark, root)
     edits = valid_edits(inp.card_edits).select("seq", "card_key", "edited_at")
@@ -278,10 +278,14 @@ def price_at_edit_time(spark: SparkSession, root: str) -> DataFrame:
         "id_product", F.col("created_at").alias("valid_from"),
         F.lead("created_at").over(w).alias("valid_to"),
         F.max("b").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("best"),
-    ).withColumnRenamed("id_product", "_pid")
-    cond = ((F.col("id_product") == F.col("_pid")) & (F.col("valid_from") <= F.col("edited_at"))
-            & (F.col("valid_to").isNull() | (F.col("edited_at") < F.col("valid_to"))))
-    return pairs.join(intervals, cond, "left").select(
+    )
+    last_day = F.lit(per_time.agg(F.to_date(F.max("created_at"))).first()[0]).cast("date")
+    until = F.coalesce(F.to_date("valid_to"), last_day)
+    daily = intervals.select(F.col("id_product").alias("_pid"), "valid_from", "valid_to", "best",
+                             F.explode(F.sequence(F.to_date("valid_from"), until)).alias("_day"))
+    cond = ((F.col("id_product") == F.col("_pid")) & (F.least(F.to_date("edited_at"), last_day) == F.col("_day"))
+            & (F.col("valid_from") <= F.col("edited_at")) & (F.col("valid_to").isNull() | (F.col("edited_at") < F.col("valid_to"))))
+    return pairs.join(daily, cond, "left").select(
         "seq", "card_id", "id_product", F.col("best.version").alias("price_version"),
         F.col("best.trend").alias("trend"))
 

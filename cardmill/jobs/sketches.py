@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from cardmill.functions.card_ids import name_key, set_code
 from cardmill.operators.edits import array_elements, valid_edits
+from cardmill.operators.similar import similar_sets, word_shingles
+from cardmill.session import work_dir
 from cardmill.sources.tables import Inputs
 
 EXACT_BELOW = 200
@@ -47,25 +49,8 @@ def approx_top_tags(spark: SparkSession, root: str, share: float = REPORT_SHARE)
             .select(F.col("item").alias("tag_key"), F.col("count").cast("long").alias("estimate")))
 
 
-def near_duplicate_descriptions(spark: SparkSession, root: str, min_similarity: float = 0.8,
-                                hash_tables: int = 8) -> DataFrame:
-    """Pairs of stored cards whose rules texts have word 3-shingle Jaccard >= ``min_similarity``.
-
-    MinHash LSH proposes candidate pairs (cards sharing a bucket in some hash
-    table) and the Jaccard distance of each candidate is then computed on its
-    shingle sets, so estimates are exact for reported pairs.
-    """
-    from pyspark.ml.feature import HashingTF, MinHashLSH
-
-    cards = Inputs(spark, root).catalog_cards.where(F.col("description").isNotNull())
-    words = F.filter(F.split(F.lower("description"), r"\s+"), lambda w: w != "")
-    shingles = F.when(F.size(words) < 3, F.array(F.array_join(words, " "))).otherwise(
-        F.transform(F.sequence(F.lit(0), F.size(words) - 3),
-                    lambda i: F.array_join(F.slice(words, i + 1, 3), " ")))
-    docs = cards.select(F.col("id"), F.coalesce(F.array_distinct(shingles), F.array(F.lit(""))).alias("shingles"))
-    vec = HashingTF(inputCol="shingles", outputCol="v", numFeatures=1 << 26, binary=True).transform(docs)
-    model = MinHashLSH(inputCol="v", outputCol="h", numHashTables=hash_tables, seed=17).fit(vec)
-    pairs = model.approxSimilarityJoin(vec, vec, 1.0 - min_similarity, distCol="d")
-    return pairs.where(F.col("datasetA.id") < F.col("datasetB.id")).select(
-        F.col("datasetA.id").alias("card_a"), F.col("datasetB.id").alias("card_b"),
-        (1.0 - F.col("d")).alias("estimate"))
+def near_duplicate_descriptions(spark: SparkSession, root: str, min_similarity: float = 0.8) -> DataFrame:
+    """Pairs of stored cards whose rules texts have word 3-shingle Jaccard >= ``min_similarity``; none is missed."""
+    texts = Inputs(spark, root).catalog_cards.where("description is not null").select("id", word_shingles(F.col("description")).alias("items"))
+    return similar_sets(texts, min_similarity, work_dir(spark, "similar-texts")).select(
+        F.col("a").alias("card_a"), F.col("b").alias("card_b"), F.col("similarity").alias("estimate"))
