@@ -68,6 +68,20 @@ def test_links_lose_no_pair_with_and_without_crowded_keys(spark):
     assert _grouped(spark, values, 2) == want
 
 
+def test_index_keys_are_never_broadcast(spark):
+    """4000 fingerprints have 256,000 index keys, over 4 MB; nothing else here comes near 1 MB."""
+    rng = random.Random(6)
+    bases = [rng.getrandbits(64) for _ in range(2000)]
+    values = [(signed(v),) for b in bases for v in (b, b ^ 1 << rng.randrange(64))]
+    setting = "spark.sql.maxBroadcastTableSize"
+    spark.conf.set(setting, "1m")
+    try:
+        assert simhash.links(spark.createDataFrame(values, "fp long").coalesce(1)).count() == 2000
+        assert simhash.links(spark.createDataFrame(values, "fp long").coalesce(1), crowded=1).count() == 2000
+    finally:
+        spark.conf.unset(setting)
+
+
 def test_groups_with_repeated_ids_nulls_and_an_empty_table(spark):
     text = "the quick brown fox jumps over the lazy dog again and again"
     rows = spark.createDataFrame([(5, text, 1), (3, text.upper(), 1), (3, text, 2), (7, None, 1), (8, "", 1), (None, text, 1), (9, "other words here", 1)],
