@@ -12,7 +12,7 @@ has at most one row per chunk and key.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardmill.operators.ordering import _bucketize
@@ -29,6 +29,16 @@ def _agg(how: str, c: Column) -> Column:
     return F.max(c) if how == "max" else F.min(c)
 
 
+def _others(keys: list[str], order: str, frame: str) -> WindowSpec:
+    """The rows of the same keys strictly before or after a row.
+
+    Those after it are read backwards: Spark extends a frame that starts at the
+    first row, but computes one that ends at the last row anew for every row.
+    """
+    towards = F.asc(order) if frame == "preceding" else F.desc(order)
+    return Window.partitionBy(*keys).orderBy(towards).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def scan(df: DataFrame, key: str, seq: str, exprs: dict, how: str = "max",
          frame: str = "preceding", rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Add, for each name in ``exprs``, the max (or min) of its expression over the
@@ -43,12 +53,7 @@ def scan(df: DataFrame, key: str, seq: str, exprs: dict, how: str = "max",
     for name, e in exprs.items():
         b = b.withColumn("_e_" + name, e)
     seg = b.groupBy(key, "_chunk").agg(*[_agg(how, F.col("_e_" + n)).alias("_s_" + n) for n in exprs])
-    if frame == "preceding":
-        across = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-        within = Window.partitionBy(key, "_chunk").orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
-    else:
-        across = Window.partitionBy(key).orderBy("_chunk").rowsBetween(1, Window.unboundedFollowing)
-        within = Window.partitionBy(key, "_chunk").orderBy(seq).rowsBetween(1, Window.unboundedFollowing)
+    across, within = _others([key], "_chunk", frame), _others([key, "_chunk"], seq, frame)
     carry = seg.select(key, "_chunk", *[_agg(how, F.col("_s_" + n)).over(across).alias("_c_" + n) for n in exprs])
     out = b.join(carry, [key, "_chunk"])
     for name in exprs:

@@ -58,6 +58,16 @@ def test_chunked_scan_matches_brute_force(spark):
         assert r.nxt == (min(after) if after else None)
 
 
+def test_no_scan_reads_the_rest_of_a_key_for_every_row(spark, monkeypatch, capsys):
+    """A frame up to the last row costs the square of a key's rows."""
+    rows = spark.createDataFrame([("a", i) for i in range(9)], "k string, seq bigint")
+    monkeypatch.setattr(type(rows), "checkpoint", lambda frame, eager=True: frame)
+    for frame in ("preceding", "following"):
+        scan(rows, "k", "seq", {"other": F.col("seq")}, "min", frame).explain()
+        plan = capsys.readouterr().out.lower()
+        assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 def test_text_keys_are_numbered_over_many_ranges(spark):
     keys = [f"k{i * 7919 % 500:03d}-x" for i in range(500)]
     got = ordered_offsets(spark.createDataFrame([(k,) for k in keys], "k string"), ["k"], rows_per_bucket=30)
