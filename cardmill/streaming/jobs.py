@@ -25,12 +25,23 @@ from cardmill.sources.catalog_io import list_folders, path_exists
 from cardmill.sources.tables import Inputs, table_path
 
 
-def read_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
+#: Micro-batches in which the files waiting at the start are worked off.
+BACKLOG_BATCHES = 4
+
+
+def read_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream over the files of ``source``: one file, or a folder of part files.
 
+    Every micro-batch merges its rows into the whole state so far. Unless told
+    otherwise, a batch therefore takes an equal share of the files, so that a
+    large backlog makes larger batches, not more of them.
+
     Spark streams a single file only when a pattern names it, hence the pattern
     that matches just this name.
     """
+    if max_files_per_trigger is None:
+        waiting = len(spark.read.schema(schema).parquet(source).inputFiles()) if path_exists(spark, source) else 0
+        max_files_per_trigger = max(1, -(-waiting // BACKLOG_BATCHES))
     pattern = f"{source[:-1]}[{source[-1]}]"
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(pattern)
 
@@ -62,7 +73,7 @@ def _drain(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def stream_card_edit_folder(spark: SparkSession, stored: dict, source: str, work: str,
-                            max_files_per_trigger: int = 1) -> str:
+                            max_files_per_trigger: int | None = None) -> str:
     """Apply a folder of card edit files as a stream; returns the newest output folder."""
     stream = read_stream(spark, source, schemas.CARD_EDITS, max_files_per_trigger)
 
@@ -103,7 +114,7 @@ def _latest_entries(pages: DataFrame) -> DataFrame:
         F.max(F.struct("version", "page_id", "position", *LATEST_STREAM_COLUMNS)).alias("b"))
 
 
-def stream_price_folder(spark: SparkSession, source: str, work: str, max_files_per_trigger: int = 1):
+def stream_price_folder(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None):
     """Stream a folder of price page files into a latest-price table per product."""
     stream = read_stream(spark, source, schemas.PRICE_PAGES, max_files_per_trigger)
 
@@ -153,7 +164,7 @@ def price_alerts(trends: DataFrame, least_move: float) -> DataFrame:
     return series.select("id_product", F.inline(F.aggregate("series", start, step, lambda seen: seen["alerts"])))
 
 
-def stream_alert_folder(spark: SparkSession, source: str, work: str, least_move: float = 0.2, max_files_per_trigger: int = 1):
+def stream_alert_folder(spark: SparkSession, source: str, work: str, least_move: float = 0.2, max_files_per_trigger: int | None = None):
     """Stream a folder of price page files into a table of price alerts; returns the newest output folder.
 
     The state is each product's entry per version. Pages that arrive late take
@@ -189,7 +200,7 @@ def stream_price_alerts(spark: SparkSession, root: str, work: str | None = None)
     return spark.read.parquet(f"{folder}/alerts")
 
 
-def stream_content_folder(spark: SparkSession, source: str, work: str, max_files_per_trigger: int = 1):
+def stream_content_folder(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None):
     """Stream content documents; each micro-batch appends unseen documents to a
     document log and rebuilds the content catalogue from the log, so documents
     arriving late still apply in doc_id order.
