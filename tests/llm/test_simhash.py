@@ -82,6 +82,18 @@ def test_index_keys_are_never_broadcast(spark):
         spark.conf.unset(setting)
 
 
+def test_groups_are_never_broadcast(spark):
+    """The 60,000 rows need over 1 MB as a broadcast, though each of the files they come from is small."""
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("made up text "), F.hash("id")).alias("text")).coalesce(1)
+    setting = "spark.sql.maxBroadcastTableSize"
+    spark.conf.set(setting, "1m")
+    try:
+        assert simhash.near_duplicates(docs).count() == 60_000
+        assert 0 < simhash.without_near_duplicates(docs).count() <= 60_000
+    finally:
+        spark.conf.unset(setting)
+
+
 def test_groups_with_repeated_ids_nulls_and_an_empty_table(spark):
     text = "the quick brown fox jumps over the lazy dog again and again"
     rows = spark.createDataFrame([(5, text, 1), (3, text.upper(), 1), (3, text, 2), (7, None, 1), (8, "", 1), (None, text, 1), (9, "other words here", 1)],
