@@ -143,14 +143,24 @@ def stream_price_guides(spark: SparkSession, root: str, work: str | None = None)
         "id_product", "b.version", *[f"b.{c}" for c in LATEST_STREAM_COLUMNS])
 
 
-def price_alerts(trends: DataFrame, least_move: float) -> DataFrame:
+def price_series(entries: DataFrame) -> DataFrame:
+    """(id_product, series): each product's entry per version, in order of version.
+
+    ``entries`` has (id_product, version, page_id, position, trend); the highest page, then
+    the later position counts. One shuffle by product serves both steps.
+    """
+    best = entries.repartition("id_product").groupBy("id_product", "version").agg(F.max(F.struct("page_id", "position", "trend")).alias("b"))
+    entry = F.struct("version", F.col("b.page_id").alias("page_id"), F.col("b.position").alias("position"), F.col("b.trend").alias("trend"))
+    return best.groupBy("id_product").agg(F.sort_array(F.collect_list(entry)).alias("series"))
+
+
+def price_alerts(products: DataFrame, least_move: float) -> DataFrame:
     """(id_product, version, old_trend, trend): every move of a product's trend by ``least_move`` since its last alert.
 
-    ``trends`` has one row per product and version. A product has at most one trend
+    ``products`` is what ``price_series`` returns. A product has at most one trend
     per snapshot, so its whole series is walked within a row.
     """
     move, money = F.lit(str(least_move)).cast("decimal(6,4)"), "decimal(12,2)"
-    series = trends.where("trend is not null").groupBy("id_product").agg(F.sort_array(F.collect_list(F.struct("version", "trend"))).alias("series"))
     nothing = F.array().cast(f"array<struct<version:bigint,old_trend:{money},trend:{money}>>")
 
     def step(seen, now):
@@ -161,31 +171,27 @@ def price_alerts(trends: DataFrame, least_move: float) -> DataFrame:
                         F.when(moved, F.concat(seen["alerts"], alert)).otherwise(seen["alerts"]).alias("alerts"))
 
     start = F.struct(F.lit(None).cast(money).alias("reference"), nothing.alias("alerts"))
-    return series.select("id_product", F.inline(F.aggregate("series", start, step, lambda seen: seen["alerts"])))
+    known = F.filter("series", lambda entry: entry["trend"].isNotNull())
+    return products.select("id_product", F.inline(F.aggregate(known, start, step, lambda seen: seen["alerts"])))
 
 
 def stream_alert_folder(spark: SparkSession, source: str, work: str, least_move: float = 0.2, max_files_per_trigger: int | None = None):
     """Stream a folder of price page files into a table of price alerts; returns the newest output folder.
 
-    The state is each product's entry per version. Pages that arrive late take
-    their place in it by version, and the alerts of the products that a
-    micro-batch touches are drawn anew; those of all others are kept.
+    The state is one row per product with its entry per version. Pages that arrive
+    late take their place in it by version. Every micro-batch moves the state once
+    and then draws the alerts from it row by row.
     """
     stream = read_stream(spark, source, schemas.PRICE_PAGES, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         folder = f"{work}/out/batch-{batch_id:012d}"
-        entries = (feeds.read_price_guide(batch).where("id_product is not null").groupBy("id_product", "version")
-                   .agg(F.max(F.struct("page_id", "position", "trend")).alias("b")))
-        touched = entries.select("id_product").distinct()
-        prev, kept = _newest(spark, f"{work}/out", "batch-", before=folder), None
+        entries = feeds.read_price_guide(batch).where("id_product is not null").select("id_product", "version", "page_id", "position", "trend")
+        prev = _newest(spark, f"{work}/out", "batch-", before=folder)
         if prev:
-            entries = spark.read.parquet(f"{prev}/entries").unionByName(entries).groupBy("id_product", "version").agg(F.max("b").alias("b"))
-            kept = spark.read.parquet(f"{prev}/alerts").join(touched, "id_product", "left_anti")
-        entries.write.mode("overwrite").parquet(f"{folder}/entries")
-        changed = spark.read.parquet(f"{folder}/entries").join(touched, "id_product", "left_semi")
-        alerts = price_alerts(changed.select("id_product", "version", "b.trend"), least_move)
-        (alerts.unionByName(kept) if kept is not None else alerts).write.mode("overwrite").parquet(f"{folder}/alerts")
+            entries = spark.read.parquet(f"{prev}/products").select("id_product", F.inline("series")).unionByName(entries)
+        price_series(entries).write.mode("overwrite").parquet(f"{folder}/products")
+        price_alerts(spark.read.parquet(f"{folder}/products"), least_move).write.mode("overwrite").parquet(f"{folder}/alerts")
         _mark_complete(spark, folder)
 
     _drain(stream, handle, f"{work}/checkpoint")

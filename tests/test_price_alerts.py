@@ -7,7 +7,7 @@ from decimal import Decimal
 from cardmill import schemas
 from cardmill.jobs.export import export_content_feed
 from cardmill.sources.feeds import read_content_feed
-from cardmill.streaming.jobs import stream_alert_folder
+from cardmill.streaming.jobs import price_alerts, price_series, stream_alert_folder
 
 
 def test_alerts_do_not_depend_on_arrival(spark, tmp_path):
@@ -36,6 +36,12 @@ def test_alerts_do_not_depend_on_arrival(spark, tmp_path):
         assert sorted(tuple(r) for r in spark.read.parquet(f"{folder}/alerts").collect()) == sorted(want)
 
 
+def test_alerts_move_the_prices_once(spark, capsys):
+    entries = spark.createDataFrame([(1, 1, 1, 1, Decimal(1))], "id_product long, version long, page_id long, position int, trend decimal(12,2)")
+    price_alerts(price_series(entries), 0.2).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_exported_documents_read_back_as_the_same_cards(spark, data_root, tmp_path):
     cards = export_content_feed(spark, os.path.join(data_root, "odd"), f"{tmp_path}/out")
     docs = spark.read.schema(schemas.CONTENT_DOCS).json(f"{tmp_path}/out/documents")
