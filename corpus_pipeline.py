@@ -12,25 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmill.llm import decontaminate, language_id, pieces, secrets, simhash
-from cardmill.session import materialize, work_dir
+from cardmill.session import materialize, send_few_texts, work_dir
 from cardmill.sources.tables import table_path
 
 
-#: Documents that a Python worker gets at once. They are whole texts, so a batch of Spark's usual size takes much memory.
-TEXTS_AT_ONCE = 1000
-
-
-def _send_few_texts(spark: SparkSession) -> None:
-    """Lower the session's batch size for Python functions to ``TEXTS_AT_ONCE``, unless it is lower already."""
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    now = int(spark.conf.get(setting))
-    if not 0 < now <= TEXTS_AT_ONCE:
-        spark.conf.set(setting, str(TEXTS_AT_ONCE))
-
-
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told: those without any letter."""
-    _send_few_texts(spark)
+    send_few_texts(spark)
     network = language_id.fit(docs)
     if network is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -39,13 +27,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    _send_few_texts(spark)
+    send_few_texts(spark)
     return simhash.without_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, allowing for small edits."""
-    _send_few_texts(spark)
+    send_few_texts(spark)
     return decontaminate.without_leaks(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
 
 
@@ -68,7 +56,7 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Columns that already have these names are replaced.
     """
-    _send_few_texts(spark)
+    send_few_texts(spark)
     model = pieces.load_model()
     coded = docs.withColumn("tokens", pieces.encode_column(F.col("text"), model))
     return coded.withColumn("round_trip", pieces.decode_column(F.col("tokens"), model).eqNullSafe(F.col("text")))

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cardmill.llm import pieces
+from cardmill.llm import pieces, queries
 
 TEXTS = ["", " ", "Hello  world\n\nthe end. ", "a" * 3000, "ß 你好 😀\t\x00", "    four   spaces", "The the THE the", "\n", "naïve — “quotes”"]
 
@@ -71,3 +71,13 @@ def test_columns_keep_nulls_and_other_columns(spark, model):
     got = rows.withColumn("ids", pieces.encode_column(F.col("text"), model)).withColumn("back", pieces.decode_column(F.col("ids"), model))
     assert [(r.text, r.back) for r in got.orderBy("doc_id").collect()] == [(None, None), ("", ""), ("two words",) * 2]
     assert got.limit(0).count() == 0
+
+
+def test_documents_reach_python_in_small_batches(spark, tmp_path):
+    """Whole texts are large, so a worker must not hold ten thousand at once."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.unset(setting)
+    spark.createDataFrame([(1, "a text made up for the test")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert [r.round_trip for r in queries.document_pieces(spark, str(tmp_path)).collect()] == [True]
+    assert int(spark.conf.get(setting)) <= 1000
+    spark.conf.unset(setting)
