@@ -82,8 +82,9 @@ def keyword_text_audit(spark: SparkSession, root: str) -> DataFrame:
 def price_snapshot_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Runs of price snapshots that miss a product although the product list in force holds it.
 
-    Snapshots are few, one a day, so they are ordered in one window; entries are
-    reduced to one row per product and snapshot before anything is compared.
+    Snapshots are few, one a day, so they are ordered in one window and sent to every
+    task. Each product becomes one row with the snapshots that price it and the product
+    lists that hold it, and its runs are found within that row.
     """
     inp = Inputs(spark, root)
 
@@ -91,7 +92,7 @@ def price_snapshot_gaps(spark: SparkSession, root: str) -> DataFrame:
         return pages.groupBy("version").agg(F.min(offset_timestamp("createdAt")).alias("at")).where("at is not null")
 
     def entries(pages: DataFrame) -> DataFrame:
-        return pages.select("version", F.explode("products.idProduct").alias("id_product")).where("id_product is not null").distinct()
+        return pages.select("version", F.explode("products.idProduct").alias("id_product")).where("id_product is not null")
 
     lists = times(inp.product_pages).select("at", F.lit(None).cast("long").alias("version"), F.col("version").alias("list"))
     prices = times(inp.price_pages).select("at", "version", F.lit(None).cast("long").alias("list"))
@@ -100,12 +101,21 @@ def price_snapshot_gaps(spark: SparkSession, root: str) -> DataFrame:
                  .where("version is not null")
                  .select("version", "list", F.row_number().over(by_version).alias("place"),
                          F.lead("version").over(by_version).isNull().alias("newest")))
-    priced = entries(inp.price_pages).join(snapshots, "version").withColumn("priced", F.lit(True))
-    listed = entries(inp.product_pages).withColumnRenamed("version", "list").join(snapshots, "list").withColumn("priced", F.lit(False))
-    states = priced.unionByName(listed).groupBy("id_product", "place", "version", "newest").agg(F.max("priced").alias("priced"))
-    first = F.min(F.when(F.col("priced"), F.col("place"))).over(Window.partitionBy("id_product"))
-    missed = states.withColumn("first", first).where("not priced and place > first")
-    run = F.col("place") - F.row_number().over(Window.partitionBy("id_product").orderBy("place"))
-    return missed.withColumn("run", run).groupBy("id_product", "run").agg(
-        F.min("version").alias("first_version"), F.max("version").alias("last_version"),
-        F.count(F.lit(1)).alias("missed"), F.max("newest").alias("ongoing")).drop("run")
+    places = F.broadcast(snapshots.select("version", "place"))
+    priced = entries(inp.price_pages).join(places, "version").select("id_product", "place", F.lit(None).cast("long").alias("list"))
+    listed = entries(inp.product_pages).select("id_product", F.lit(None).cast("int").alias("place"), F.col("version").alias("list"))
+    products = priced.unionByName(listed).groupBy("id_product").agg(
+        F.collect_set("place").alias("priced"), F.collect_set("list").alias("lists")).where("size(priced) > 0")
+    in_force = snapshots.where("list is not null").groupBy("list").agg(F.collect_list("place").alias("places"))
+    calendar = in_force.agg(F.map_from_entries(F.collect_list(F.struct("list", "places"))).alias("calendar"))
+    held = F.flatten(F.transform("lists", lambda v: F.coalesce(F.try_element_at("calendar", v), F.array().cast("array<int>"))))
+    missed = products.crossJoin(F.broadcast(calendar)).select(
+        "id_product", F.filter(F.array_except(held, "priced"), lambda p: p > F.array_min("priced")).alias("missed"))
+    # A run starts where the place before isn't missed, and ends where the next one isn't.
+    starts = F.array_sort(F.array_except("missed", F.transform("missed", lambda p: p + 1)))
+    ends = F.array_sort(F.array_except("missed", F.transform("missed", lambda p: p - 1)))
+    runs = missed.where("size(missed) > 0").select("id_product", F.inline(F.arrays_zip(starts.alias("first"), ends.alias("last"))))
+    opening = F.broadcast(snapshots.select(F.col("place").alias("first"), F.col("version").alias("first_version")))
+    closing = F.broadcast(snapshots.select(F.col("place").alias("last"), F.col("version").alias("last_version"), F.col("newest").alias("ongoing")))
+    return runs.join(opening, "first").join(closing, "last").select(
+        "id_product", "first_version", "last_version", (F.col("last") - F.col("first") + 1).cast("long").alias("missed"), "ongoing")
