@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardmill.functions.card_ids import card_key, name_key, set_code
 from cardmill.operators.edits import rejection_rule, valid_edits
-from cardmill.operators.links import LIST_DIMENSIONS, link_state, mentions, named_links
+from cardmill.operators.links import LIST_DIMENSIONS, link_state, named_links
 from cardmill.plans import card_load
 from cardmill.session import materialize, work_dir
 from cardmill.sources import feeds
@@ -26,7 +26,7 @@ def read_content_feed(spark: SparkSession, root: str) -> DataFrame:
     return feeds.read_content_feed(Inputs(spark, root).content_docs).select(*feeds.FEED_COLUMNS)
 
 
-def content_cards(valid: DataFrame, state: dict) -> DataFrame:
+def content_cards(state: dict) -> DataFrame:
     """Per card key: folded values plus sorted list attributes over all revisions."""
     st = state["cards"]
     cards = st.select(
@@ -45,8 +45,7 @@ def content_cards(valid: DataFrame, state: dict) -> DataFrame:
         "artists": named_links(state["artists_links"], state["artists_names"], "v"),
     }
     for d in ["tags", "keywords"]:
-        lists[d] = (mentions(valid, d).select("card_key", F.lower(F.trim("token")).alias("v"))
-                    .where(F.col("v") != "").distinct())
+        lists[d] = state[f"{d}_links"].select("card_key", F.trim("key").alias("v")).where(F.col("v") != "")
     for d, links in lists.items():
         agg = links.groupBy("card_key").agg(F.array_sort(F.collect_set("v")).alias(d))
         cards = cards.join(agg, "card_key", "left").withColumn(
@@ -81,7 +80,7 @@ def load_content_docs(spark: SparkSession, docs: DataFrame, out_path: str) -> tu
     valid = valid_edits(feed, dedupe=False)
     state = card_load.materialize_state(card_load.edit_state(valid), out_path + "-state")
     commit_content(spark, docs, state, out_path)
-    return content_cards(valid, state), read_catalog(spark, out_path)
+    return content_cards(state), read_catalog(spark, out_path)
 
 
 def ingest_content_docs(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:

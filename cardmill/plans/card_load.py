@@ -90,7 +90,7 @@ def number_new_keys(stored: dict, state: dict) -> dict:
         frames[d] = dims.new_names(stored[d], state[f"{d}_names"])
     union = None
     for name, f in frames.items():
-        part = f.select(F.lit(name).alias("table"), "key", F.col("seq").cast("long"), F.col("pos").cast("long"))
+        part = f.select(F.lit(name).alias("table"), "key", "seq", F.col("pos").cast("long"))
         union = part if union is None else union.unionByName(part)
     starts = max_ids({name: stored[name] for name in frames})
     numbered = dense_ids_by_group(union, "table", ["seq", "pos"], starts)

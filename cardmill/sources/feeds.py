@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmill.functions.market import cents, local_timestamp, offset_timestamp
@@ -39,9 +39,22 @@ def read_content_feed(docs: DataFrame) -> DataFrame:
     offsets = ordered_offsets(sizes, ["doc_id", "set_pos"], weight="n").select(
         "doc_id", "set_pos", F.col("before").alias("offset")
     )
+    return _revisions(elements.join(offsets, ["doc_id", "set_pos"]), F.col("offset") + F.col("card_pos") + 1)
+
+
+def content_revisions(docs: DataFrame) -> DataFrame:
+    """The card feed with the place (doc_id, set_pos, card_pos) of each card as its ``seq``.
+
+    Places order the cards like the dense numbers of ``read_content_feed``, but
+    don't depend on which other documents are there.
+    """
+    return _revisions(content_card_elements(docs), F.struct("doc_id", "set_pos", "card_pos"))
+
+
+def _revisions(elements: DataFrame, seq: Column) -> DataFrame:
     c = F.col("c")
-    return elements.join(offsets, ["doc_id", "set_pos"]).select(
-        (F.col("offset") + F.col("card_pos") + 1).alias("seq"),
+    return elements.select(
+        seq.alias("seq"),
         "doc_id",
         "set_name",
         c["id"].alias("riot_id"),

@@ -207,35 +207,38 @@ def stream_price_alerts(spark: SparkSession, root: str, work: str | None = None)
 
 
 def stream_content_folder(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None):
-    """Stream content documents; each micro-batch appends unseen documents to a
-    document log and rebuilds the content catalogue from the log, so documents
-    arriving late still apply in doc_id order.
+    """Stream content documents; each micro-batch merges its unseen documents into the
+    folded state and writes the content catalogue anew from it. Revisions are ordered by
+    their place in the documents, so documents arriving late still apply in doc_id order.
 
     The catalogue is in ``catalog`` of the attempt folder that the batch's marker
-    names, with a report of the sets that share a name beside it."""
+    names, with a report of the sets that share a name beside it. The state, the
+    list of documents seen and the rejected revisions of all documents so far lie there too."""
     from cardmill.jobs.content import CONTENT_OUTPUT, commit_content, content_cards
 
     stream = read_stream(spark, source, schemas.CONTENT_DOCS, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         folder = f"{work}/out/batch-{batch_id:012d}"
-        prev = _newest(spark, f"{work}/out", "batch-", before=folder)
-        docs = batch.dropDuplicates(["doc_id"])
-        if prev:
-            seen = spark.read.schema(schemas.CONTENT_DOCS).parquet(f"{prev}/docs")
-            docs = seen.unionByName(docs.join(seen.select("doc_id"), "doc_id", "left_anti"))
-        docs.write.mode("overwrite").parquet(f"{folder}/docs")
-        log = spark.read.schema(schemas.CONTENT_DOCS).parquet(f"{folder}/docs")
         attempt = f"{folder}/attempt-{uuid.uuid4().hex[:8]}"
-        feed = materialize(feeds.read_content_feed(log), f"{attempt}/feed",
-                           int(spark.conf.get("spark.sql.shuffle.partitions")))
-        validate_card_edits(feed, dedupe=False).where(F.col("rule").isNotNull()) \
-            .write.mode("overwrite").parquet(f"{folder}/quarantine")
-        valid = valid_edits(feed, dedupe=False)
-        state = card_load.materialize_state(card_load.edit_state(valid), f"{attempt}/state")
-        content_cards(valid, state).select(*CONTENT_OUTPUT) \
-            .write.mode("overwrite").parquet(f"{folder}/cards")
-        commit_content(spark, log, state, f"{attempt}/catalog")
+        prev = _newest(spark, f"{work}/out", "batch-", before=folder)
+        at = _attempt(spark, prev) if prev else None
+        if at:
+            batch = batch.join(spark.read.parquet(f"{at}/seen").select("doc_id"), "doc_id", "left_anti")
+        docs = materialize(batch.dropDuplicates(["doc_id"]), f"{attempt}/docs")
+        feed = materialize(feeds.content_revisions(docs), f"{attempt}/feed", int(spark.conf.get("spark.sql.shuffle.partitions")))
+        seen = docs.select("doc_id", "version", "lastUpdates")
+        rejected = validate_card_edits(feed, dedupe=False).where(F.col("rule").isNotNull())
+        state = card_load.edit_state(valid_edits(feed, dedupe=False))
+        if at:
+            seen = spark.read.parquet(f"{at}/seen").unionByName(seen)
+            rejected = spark.read.parquet(f"{at}/quarantine").unionByName(rejected)
+            state = card_load.merge_states({n: spark.read.parquet(f"{at}/state/{n}") for n in card_load.STATE_TABLES}, state)
+        seen = materialize(seen, f"{attempt}/seen")
+        rejected.write.parquet(f"{attempt}/quarantine")
+        state = card_load.materialize_state(state, f"{attempt}/state")
+        content_cards(state).select(*CONTENT_OUTPUT).write.mode("overwrite").parquet(f"{folder}/cards")
+        commit_content(spark, seen, state, f"{attempt}/catalog")
         _mark_complete(spark, folder, attempt)
 
     _drain(stream, handle, f"{work}/checkpoint")

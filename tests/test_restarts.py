@@ -69,3 +69,18 @@ def test_a_load_restarts_after_a_stop_inside_a_batch(spark, folders, tmp_path):
     again = loads.run_batches(spark, stored, inp.card_edits, str(tmp_path), 1_000_000)
     whole = card_load.load_card_edits(spark, stored, inp.card_edits)["cards"]
     assert rows(spark.read.parquet(f"{again}/cards").select(whole.columns)) == rows(whole)
+
+
+def test_a_content_stream_reads_each_document_once(spark, folders, tmp_path):
+    docs = Inputs(spark, folders[0]).content_docs
+    half = docs.approxQuantile("doc_id", [0.5], 0)[0]
+    parts = [docs.where(F.col("doc_id") > half), docs.where(F.col("doc_id") <= half)]
+    for part in parts:
+        part.coalesce(1).write.parquet(str(tmp_path / "docs"), mode="append")
+    newest = streams.stream_content_folder(spark, str(tmp_path / "docs"), str(tmp_path / "work"))
+    batches = [f"{tmp_path}/work/out/{b}" for b in list_folders(spark, str(tmp_path / "work/out"))]
+    attempts = [spark.read.parquet(f"{b}/_COMPLETE").first()["attempt"] for b in batches]
+    revisions = [spark.read.parquet(f"{a}/feed").count() for a in attempts]
+    assert revisions == [p.select(F.explode("sets.cards").alias("c")).select(F.explode("c")).count() for p in parts]
+    whole, _ = content.load_content_docs(spark, docs, str(tmp_path / "whole"))
+    assert rows(spark.read.parquet(f"{newest}/cards")) == rows(whole.select(content.CONTENT_OUTPUT))
