@@ -12,6 +12,7 @@ grouped into micro-batches or in which order they arrived.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,10 @@ from cardmill.sources.tables import Inputs, table_path
 #: Micro-batches in which the files waiting at the start are worked off.
 BACKLOG_BATCHES = 4
 
+#: Most partitions of a stream's keyed state. Every task reports on each of them, so what
+#: the driver receives grows with the square of their number.
+STATE_PARTITIONS = 48
+
 
 def read_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream over the files of ``source``: one file, or a folder of part files.
@@ -252,8 +257,20 @@ def stream_content_docs(spark: SparkSession, root: str, work: str | None = None)
     return spark.read.parquet(f"{folder}/cards")
 
 
+@contextmanager
+def shuffle_partitions(spark: SparkSession, most: int):
+    """Streams started inside shuffle into at most ``most`` partitions, and keep to them."""
+    setting = "spark.sql.shuffle.partitions"
+    now = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(now), most)))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, now)
+
+
 def windowed_edit_counts(spark: SparkSession, root: str, work: str | None = None,
-                         watermark: str = "1 day", window: str = "1 hour") -> DataFrame:
+                         watermark: str = "1 day", window: str = "1 hour", state_partitions: int = STATE_PARTITIONS) -> DataFrame:
     """Card edits per hour of edit time, with a watermark dropping edits that arrive too late.
 
     Only the seq values inside the watermark are kept as state. Every micro-batch
@@ -269,6 +286,7 @@ def windowed_edit_counts(spark: SparkSession, root: str, work: str | None = None
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.groupBy("window").agg(F.count(F.lit(1)).alias("edits")).write.mode("overwrite").parquet(f"{work}/out/batch={batch_id}")
 
-    _drain(counts, handle, f"{work}/checkpoint")
+    with shuffle_partitions(spark, state_partitions):
+        _drain(counts, handle, f"{work}/checkpoint")
     return (spark.read.parquet(f"{work}/out").groupBy("window").agg(F.sum("edits").alias("edits"))
             .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "edits"))

@@ -84,3 +84,12 @@ def test_a_content_stream_reads_each_document_once(spark, folders, tmp_path):
     assert revisions == [p.select(F.explode("sets.cards").alias("c")).select(F.explode("c")).count() for p in parts]
     whole, _ = content.load_content_docs(spark, docs, str(tmp_path / "whole"))
     assert rows(spark.read.parquet(f"{newest}/cards")) == rows(whole.select(content.CONTENT_OUTPUT))
+
+
+def test_hourly_counts_keep_to_few_state_partitions(spark, folders, tmp_path):
+    source, _ = folders
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    counted = streams.windowed_edit_counts(spark, source, work=str(tmp_path), state_partitions=2)
+    assert len(list_folders(spark, f"{tmp_path}/checkpoint/state/0")) <= 3 < int(before)  # two partitions and the state's metadata
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert rows(counted) == rows(streams.windowed_edit_counts(spark, source))
