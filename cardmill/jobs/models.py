@@ -93,6 +93,8 @@ def classify_card_type(spark: SparkSession, root: str, metrics_path: str | None
         *[F.coalesce(F.col(s), F.lit(0)).cast("double").alias(s) for s in stats],
         *[F.col(s).isNull().cast("double").alias(s + "_missing") for s in stats],
     ).join(labels, "card_key", "left")
+    # Fitting reads the cards many times, so the edits are folded once.
+    feats = materialize(feats, work_dir(spark, "type-features"))
     ranked = feats.where(F.col("label").isNotNull()).select("card_key")
     from cardmill.operators.ordering import ordered_offsets
     held_keys = ordered_offsets(ranked, ["card_key"]).where((F.col("before") + 1) % 5 == 0).select("card_key")
