@@ -78,7 +78,7 @@ def load_content_docs(spark: SparkSession, docs: DataFrame, out_path: str) -> tu
     feed.withColumn("rule", rejection_rule()).where(F.col("rule").isNotNull()) \
         .write.parquet(out_path + "-quarantine")
     valid = valid_edits(feed, dedupe=False)
-    state = card_load.materialize_state(card_load.edit_state(valid), out_path + "-state")
+    state = card_load.materialize_state(card_load.edit_state(valid, out_path + "-state"), out_path + "-state")
     commit_content(spark, docs, state, out_path)
     return content_cards(state), read_catalog(spark, out_path)
 

@@ -13,24 +13,23 @@ A load has two halves:
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmill import schemas
-from cardmill.functions.card_ids import card_key, name_key
+from cardmill.functions.card_ids import name_key
 from cardmill.operators import dimensions as dims
 from cardmill.operators.dimensions import (
     empty_table, merge_rarity_states, merge_set_states, rarity_state, set_state,
 )
-from cardmill.operators.edits import rejection_rule, valid_edits, validate_card_edits
+from cardmill.operators.edits import rejected_edits, valid_edits
 from cardmill.operators.links import (
     BRIDGE_ID, LIST_DIMENSIONS, bridge, card_key_ids, link_state, merge_link_states,
 )
 from cardmill.operators.merge import card_state, merge_card_states, merge_cards, new_card_keys
 from cardmill.operators.ordering import dense_ids_by_group, max_ids
 from cardmill.operators.quality import check_unique
-from cardmill.session import materialize, spread
+from cardmill.session import materialize
 from cardmill.sources.catalog_io import metadata_frame, read_catalog, write_catalog
 
 STATE_TABLES = ["cards", "rarities", "sets"] + [
@@ -38,11 +37,38 @@ STATE_TABLES = ["cards", "rarities", "sets"] + [
 ]
 
 
-def edit_state(edits: DataFrame) -> dict:
-    """Fold valid edits (with ``card_key``) into mergeable per-key states."""
-    st = {"cards": card_state(edits), "rarities": rarity_state(edits), "sets": set_state(edits)}
+#: The columns of an edit that decide what it adds to each table but the cards.
+NAMED_BY = {
+    "rarities": ["rarity"], "sets": ["riot_id", "set_name"],
+    "types": ["card_key", "type_text"], "domains": ["card_key", "domain_text"], "artists": ["card_key", "artist_text"],
+    "tags": ["card_key", "tags"], "keywords": ["card_key", "keywords"],
+}
+
+
+def first_namings(edits: DataFrame, folder: str) -> dict:
+    """Per table of ``NAMED_BY``, the different values of its columns, each with the first ``seq`` that has them.
+
+    The states keep distinct links and what was named first, so these rows fold
+    to the same states as all edits. One pass over ``edits`` finds them for every
+    table; they are written to ``folder``.
+    """
+    columns = list(dict.fromkeys(c for used in NAMED_BY.values() for c in used))
+    found = edits.groupingSets(list(NAMED_BY.values()), *columns).agg(
+        F.min("seq").alias("seq"), *(F.grouping(used[-1]).alias(f"not_{table}") for table, used in NAMED_BY.items()))
+    found = materialize(found, f"{folder}/first_namings")
+    return {table: found.where(F.col(f"not_{table}") == 0) for table in NAMED_BY}
+
+
+def edit_state(edits: DataFrame, folder: str | None = None) -> dict:
+    """Fold valid edits (with ``card_key``) into mergeable per-key states.
+
+    With ``folder`` the first namings are written there, and ``edits`` is read
+    twice for all states together; otherwise each state reads it by itself.
+    """
+    named = dict.fromkeys(NAMED_BY, edits) if folder is None else first_namings(edits, folder)
+    st = {"cards": card_state(edits), "rarities": rarity_state(named["rarities"]), "sets": set_state(named["sets"])}
     for d in LIST_DIMENSIONS:
-        st[f"{d}_links"], st[f"{d}_names"] = link_state(edits, d)
+        st[f"{d}_links"], st[f"{d}_names"] = link_state(named[d], d)
     return st
 
 
@@ -135,26 +161,20 @@ def commit_catalog(spark: SparkSession, catalog: dict, path: str, **metadata) ->
 
 def judge_and_fold(edits: DataFrame, state_path: str, quarantine_path: str | None = None,
                    previous: dict | None = None):
-    """Judge edits once, quarantine the rejects and fold the valid ones.
+    """Judge edits, quarantine the rejects and fold the valid ones.
 
-    The judged edits are kept (memory, spilling to disk) while the quarantine
-    and the thirteen state tables are derived from them; ``previous`` state is
-    merged in, and the result is written to ``state_path`` and read back.
-    Returns ``(state, last_valid_seq)``.
+    The edits are read three times, for the quarantine, the cards and all names,
+    and never held as a whole, so a load needs no memory or disk for a copy of
+    them. ``previous`` state is merged in, and the result is written to
+    ``state_path`` and read back. Returns ``(state, last_valid_seq)``.
     """
-    judged = spread(edits.withColumn("rule", rejection_rule())).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if quarantine_path:
-            judged.where(F.col("rule").isNotNull()).dropDuplicates(["seq"]).write.parquet(quarantine_path)
-        valid = judged.where(F.col("rule").isNull()).drop("rule").withColumn("card_key", card_key("riot_id"))
-        state = edit_state(valid)
-        if previous is not None:
-            state = merge_states(previous, state)
-        state = materialize_state(state, state_path)
-        last_seq = valid.agg(F.max("seq")).first()[0]
-    finally:
-        judged.unpersist()
-    return state, last_seq
+    if quarantine_path:
+        rejected_edits(edits).write.parquet(quarantine_path)
+    state = edit_state(valid_edits(edits, dedupe=False), state_path)
+    if previous is not None:
+        state = merge_states(previous, state)
+    state = materialize_state(state, state_path)
+    return state, state["cards"].agg(F.max("last.seq")).first()[0]
 
 
 def load_card_edits(spark: SparkSession, stored: dict, edits: DataFrame,

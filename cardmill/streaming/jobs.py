@@ -234,7 +234,7 @@ def stream_content_folder(spark: SparkSession, source: str, work: str, max_files
         feed = materialize(feeds.content_revisions(docs), f"{attempt}/feed", int(spark.conf.get("spark.sql.shuffle.partitions")))
         seen = docs.select("doc_id", "version", "lastUpdates")
         rejected = validate_card_edits(feed, dedupe=False).where(F.col("rule").isNotNull())
-        state = card_load.edit_state(valid_edits(feed, dedupe=False))
+        state = card_load.edit_state(valid_edits(feed, dedupe=False), f"{attempt}/state")
         if at:
             seen = spark.read.parquet(f"{at}/seen").unionByName(seen)
             rejected = spark.read.parquet(f"{at}/quarantine").unionByName(rejected)
